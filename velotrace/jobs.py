@@ -267,3 +267,103 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def vehicles_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _job(spark, tables_dir)
     return reports.vehicles_by_zone(dedupe(job.observations), job.neighborhoods, "neighborhood")
+
+
+# -- composed runs --------------------------------------------------------------------------------
+
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_scan(load(spark, tables_dir, "weather_daily"))
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import stage_row_counts as counts
+    return counts(_job(spark, tables_dir, audit=True))
+
+
+def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import report_suite as suite
+    from velotrace.session import fresh_dir
+    return suite(_job(spark, tables_dir), _weather(spark, tables_dir), fresh_dir(spark, "reports"))
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import csv_export as export_csv
+    from velotrace.session import fresh_dir
+    return export_csv(_job(spark, tables_dir), _weather(spark, tables_dir), fresh_dir(spark, "csv"))
+
+
+def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import geojson_export as export_geojson
+    from velotrace.session import fresh_dir
+    return export_geojson(_job(spark, tables_dir), fresh_dir(spark, "geojson"))
+
+
+def routing_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans import export
+    from velotrace.plans.routing import route_requests as requests, routing_pass as routed
+    from velotrace.session import fresh_dir
+    job = _job(spark, tables_dir)
+    out = fresh_dir(spark, "routing")
+    requests(job).write.mode("overwrite").partitionBy("format").parquet(f"{out}/requests")
+    export.write_geojson(export.route_line_features(job.route_lines), f"{out}/route_lines")
+    return routed(job)
+
+
+def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.operators.quality import split_valid
+    _, bad = split_valid(load(spark, tables_dir, "observations"))
+    return bad.select("provider", "bike_id", "epoch_s", "reason")
+
+
+def weather_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.operators.model import weather_demand_model as fit
+    return fit(daily_trips_weather(spark, tables_dir))
+
+
+def merge_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import merge_observations as merge
+    from velotrace.session import fresh_dir
+    archive = fresh_dir(spark, "archive")
+    merge(spark, archive, load(spark, tables_dir, "observations"))
+    return merge(spark, archive, feeds.ingest_snapshots(_feeds(spark, tables_dir)))
+
+
+def upsert_trips(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-09 00:00:00") -> DataFrame:
+    from velotrace.plans.runs import upsert_trips as upsert
+    from velotrace.session import fresh_dir
+    table = fresh_dir(spark, "trips")
+    polygons = zones.polygon_scan(load(spark, tables_dir, "zone_features"))
+    responses = load(spark, tables_dir, "route_responses")
+    obs = load(spark, tables_dir, "observations")
+    early = obs.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    upsert(spark, table, TripJob(early, polygons, responses).clean)
+    result = upsert(spark, table, TripJob(obs, polygons, responses).clean)
+    return result.select("provider", "bike_id", "timestamp_start", "timestamp_end", "type", "duration_s",
+                         "distance", "speed_mph")
+
+
+def rebuild_trip_partitions(spark: SparkSession, tables_dir: str, d1: str = "2026-03-05",
+                            d2: str = "2026-03-07") -> DataFrame:
+    import datetime as dt
+    from velotrace.plans.runs import rebuild_trip_partitions as rebuild
+    from velotrace.session import fresh_dir
+    rows = rebuild(spark, fresh_dir(spark, "trips"), _job(spark, tables_dir),
+                   dt.date.fromisoformat(d1), dt.date.fromisoformat(d2))
+    return rows.select("provider", "bike_id", "timestamp_start", "timestamp_end", "neighborhood_start",
+                       "neighborhood_end", "type", "duration_s", "distance", "speed_mph")
+
+
+def provider_run(spark: SparkSession, tables_dir: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    from velotrace.plans.runs import provider_run as run
+    from velotrace.session import fresh_dir
+    return run(spark, provider, load(spark, tables_dir, "observations"), _feeds(spark, tables_dir),
+               zones.polygon_scan(load(spark, tables_dir, "zone_features")),
+               load(spark, tables_dir, "route_responses"), _weather(spark, tables_dir), fresh_dir(spark, "run"))
+
+
+def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.plans.runs import all_providers_run as run
+    from velotrace.session import fresh_dir
+    return run(spark, load(spark, tables_dir, "observations"), _feeds(spark, tables_dir),
+               zones.polygon_scan(load(spark, tables_dir, "zone_features")),
+               load(spark, tables_dir, "route_responses"), _weather(spark, tables_dir), fresh_dir(spark, "runs"))
