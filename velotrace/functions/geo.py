@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -19,7 +19,7 @@ WGS84_B = WGS84_A * (1 - WGS84_F)
 # Web Mercator sphere radius in metres (EPSG:3857).
 MERCATOR_R = 6378137.0
 # Fixed number of Vincenty iterations; short distances converge in three or four.
-_VINCENTY_ROUNDS = 12
+_VINCENTY_ROUNDS = 8
 
 # Sentinel added for an edge the point lies on, so that boundary points test as outside.
 _ON_EDGE = 1 << 20
@@ -100,47 +100,69 @@ def inside_any(zones: Column, x: Column | str, y: Column | str) -> Column:
     return F.coalesce(F.exists(zones, lambda z: in_box(z, px, py) & strictly_inside(z["edges"], px, py)), F.lit(False))
 
 
+_GEO_FIELDS = ("L", "su1", "cu1", "su2", "cu2", "lam", "sl", "cl", "sin_s", "cos_s", "sigma", "sin_a",
+               "cos2a", "cos2sm")
+# Steps of one Vincenty iteration; each computes one level of intermediates from stored fields.
+_GEO_PHASES = 6
+
+
 def geodesic_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """Distance in metres along the WGS-84 ellipsoid (Vincenty's inverse method).
 
-    Accurate to well under a millimetre for the city-scale distances of trips; the
-    fixed iteration count does not converge for nearly antipodal points.
+    The iteration runs inside one ``aggregate`` whose accumulator stores every
+    intermediate value, and each step computes one level of them from the stored
+    fields, so no subexpression is evaluated twice. Accurate to well under a
+    millimetre at city scale; the fixed iteration count does not converge for
+    nearly antipodal points.
     """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
-    p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
+    zero = F.lit(0.0)
+    u1 = F.atan((1 - f) * F.tan(F.radians(_c(lat1))))
+    u2 = F.atan((1 - f) * F.tan(F.radians(_c(lat2))))
     big_l = F.radians(_c(lon2) - _c(lon1))
-    u1 = F.atan((1 - f) * F.tan(p1))
-    u2 = F.atan((1 - f) * F.tan(p2))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column) -> dict[str, Column]:
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
-        cos_s = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / F.when(sin_s == 0, F.lit(1.0)).otherwise(sin_s))
-        cos2a = 1 - sin_a * sin_a
-        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(
-            cos_s - 2 * su1 * su2 / F.when(cos2a == 0, F.lit(1.0)).otherwise(cos2a))
-        return {"sin_s": sin_s, "cos_s": cos_s, "sigma": sigma, "sin_a": sin_a, "cos2a": cos2a, "cos2sm": cos2sm}
-
-    def next_lambda(lam: Column, _i: Column) -> Column:
-        t = terms(lam)
-        c = f / 16 * t["cos2a"] * (4 + f * (4 - 3 * t["cos2a"]))
-        return big_l + (1 - c) * f * t["sin_a"] * (
-            t["sigma"] + c * t["sin_s"] * (t["cos2sm"] + c * t["cos_s"] * (-1 + 2 * t["cos2sm"] * t["cos2sm"])))
-
-    def finish(lam: Column) -> Column:
-        t = terms(lam)
-        u_sq = t["cos2a"] * (a * a - b * b) / (b * b)
+    init = F.struct(big_l.alias("L"), F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"), F.sin(u2).alias("su2"),
+                    F.cos(u2).alias("cu2"), big_l.alias("lam"), *[zero.alias(n) for n in _GEO_FIELDS[6:]])
+
+    def upd(acc: Column, **changes: Column) -> Column:
+        return F.struct(*[(changes[n] if n in changes else acc[n]).alias(n) for n in _GEO_FIELDS])
+
+    def step(acc: Column, i: Column) -> Column:
+        phase = F.pmod(i, F.lit(_GEO_PHASES))
+        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
+        sin_s, cos_s, cos2a, c2 = acc["sin_s"], acc["cos_s"], acc["cos2a"], acc["cos2sm"]
+        big_c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
+        return (
+            F.when(phase == 0, upd(acc, sl=F.sin(acc["lam"]), cl=F.cos(acc["lam"])))
+            .when(phase == 1, upd(
+                acc, sin_s=F.sqrt((cu2 * acc["sl"]) ** 2 + (cu1 * su2 - su1 * cu2 * acc["cl"]) ** 2),
+                cos_s=su1 * su2 + cu1 * cu2 * acc["cl"]))
+            .when(phase == 2, upd(
+                acc, sigma=F.atan2(sin_s, cos_s),
+                sin_a=F.when(sin_s == 0, zero).otherwise(cu1 * cu2 * acc["sl"] / F.when(sin_s == 0, 1.0).otherwise(sin_s))))
+            .when(phase == 3, upd(acc, cos2a=1 - acc["sin_a"] * acc["sin_a"]))
+            .when(phase == 4, upd(acc, cos2sm=F.when(cos2a == 0, zero).otherwise(
+                cos_s - 2 * su1 * su2 / F.when(cos2a == 0, 1.0).otherwise(cos2a))))
+            .otherwise(upd(acc, lam=acc["L"] + (1 - big_c) * f * acc["sin_a"] * (
+                acc["sigma"] + big_c * sin_s * (c2 + big_c * cos_s * (-1 + 2 * c2 * c2)))))
+        )
+
+    def finish(acc: Column) -> Column:
+        sin_s, cos_s, c2 = acc["sin_s"], acc["cos_s"], acc["cos2sm"]
+        u_sq = acc["cos2a"] * (a * a - b * b) / (b * b)
         big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        c2 = t["cos2sm"]
-        d_sigma = big_b * t["sin_s"] * (c2 + big_b / 4 * (
-            t["cos_s"] * (-1 + 2 * c2 * c2) - big_b / 6 * c2 * (-3 + 4 * t["sin_s"] ** 2) * (-3 + 4 * c2 * c2)))
-        return F.when(t["sin_s"] == 0, F.lit(0.0)).otherwise(b * big_a * (t["sigma"] - d_sigma))
+        d_sigma = big_b * sin_s * (c2 + big_b / 4 * (
+            cos_s * (-1 + 2 * c2 * c2) - big_b / 6 * c2 * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * c2 * c2)))
+        return F.when(sin_s == 0, zero).otherwise(b * big_a * (acc["sigma"] - d_sigma))
+
+    # Full iterations, then the first five steps once more to evaluate the terms at the final lambda.
+    steps = F.sequence(F.lit(0), F.lit(_VINCENTY_ROUNDS * _GEO_PHASES + _GEO_PHASES - 2))
+    return F.aggregate(steps, init, step, finish)
+
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_VINCENTY_ROUNDS)), big_l, next_lambda, finish)
+def with_geodesic_m(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str) -> DataFrame:
+    """Add ``out``: ``geodesic_m`` of the two points."""
+    return df.withColumn(out, geodesic_m(lat1, lon1, lat2, lon2))
 
 
 def mercator_x(lon: Column | str) -> Column:

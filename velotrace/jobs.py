@@ -178,7 +178,7 @@ def trip_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geodesic_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _job(spark, tables_dir).in_area.select("provider", "trip_id", enrich.geodesic_m().alias("geodesic_m"))
+    return enrich.with_geodesic(_job(spark, tables_dir).in_area).select("provider", "trip_id", "geodesic_m")
 
 
 # -- routes ---------------------------------------------------------------------------------------
@@ -196,14 +196,14 @@ def join_route_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _job(spark, tables_dir).routed
+    df = enrich.with_geodesic(_job(spark, tables_dir).routed)
     return df.select("provider", "trip_id",
-                     enrich.distance_ft(F.col("distance_m"), enrich.geodesic_m()).alias("distance_ft"))
+                     enrich.distance_ft(F.col("distance_m"), F.col("geodesic_m")).alias("distance_ft"))
 
 
 def trip_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = enrich.classify(_job(spark, tables_dir).routed)
-    feet = enrich.distance_ft(F.col("distance_m"), enrich.geodesic_m())
+    df = enrich.with_geodesic(enrich.classify(_job(spark, tables_dir).routed))
+    feet = enrich.distance_ft(F.col("distance_m"), F.col("geodesic_m"))
     return df.select("provider", "trip_id", enrich.speed_mph(feet, F.col("duration_min")).alias("speed_mph"))
 
 

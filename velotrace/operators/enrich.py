@@ -43,8 +43,9 @@ def trip_type(seconds: Column, is_charge: Column) -> Column:
     )
 
 
-def geodesic_m() -> Column:
-    return geo.geodesic_m("lat_start", "lon_start", "lat_end", "lon_end")
+def with_geodesic(trips: DataFrame, out: str = "geodesic_m") -> DataFrame:
+    """Add the straight-line length of each trip in metres along the WGS-84 ellipsoid."""
+    return geo.with_geodesic_m(trips, "lat_start", "lon_start", "lat_end", "lon_end", out)
 
 
 def distance_ft(distance_m: Column, geodesic: Column) -> Column:

@@ -1,18 +1,20 @@
 """Point-in-zone lookups against polygon layers.
 
-A layer of bounded size (a city's zones) is shipped to the tasks inside the plan as
-a constant array of edge lists, checked against a vertex budget first, so a lookup
-is a projection next to the data with no shuffle. A layer over the budget is
+A layer of bounded size (a city's zones) is cut into horizontal strips and
+broadcast, after checking it against a vertex budget, so a lookup is a broadcast
+hash join on the point's strip number followed by a projection, with no shuffle of
+the points. A ray cast towards +x only meets edges whose latitude span holds the
+point, so each strip keeps just those edges of each zone and a point tests a handful
+of edges instead of all of them. A layer over the budget is
 joined instead: polygons are cut into grid cells, points meet candidate polygons
 by an equi-join on their cell, and the smallest matching label is kept per point.
 """
 
 from __future__ import annotations
 
-import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,10 @@ from velotrace.functions import geo
 DEFAULT_VERTEX_BUDGET = 200_000
 # Grid cell size in degrees for the join path.
 DEFAULT_CELL_DEG = 0.01
+# Number of horizontal strips of the constant form.
+DEFAULT_STRIPS = 128
+# Padding in degrees when assigning edges to strips, so rounding never drops an edge.
+_STRIP_PAD = 1e-9
 
 _EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in
                       ("x1", "y1", "x2", "y2", "ylo", "yhi", "xlo", "xhi")])
@@ -58,30 +64,55 @@ class ZoneLayer:
             F.coalesce(F.sum(F.size(F.flatten("rings"))), F.lit(0)).alias("v"),
         ).first()
         self.small = stats["v"] <= vertex_budget
-        self._const: Column | None = None
         if self.small:
-            rows = self.polygons.collect()
-            zones = [{"label": r["label"], "min_lon": r["min_lon"], "min_lat": r["min_lat"],
-                      "max_lon": r["max_lon"], "max_lat": r["max_lat"],
-                      "edges": _python_edges(r["rings"])} for r in rows]
-            self._const = F.from_json(F.lit(json.dumps(zones)), T.ArrayType(_ZONE))
-
-    def contains_column(self, x: Column | str, y: Column | str) -> Column:
-        """True when the point is strictly inside any polygon (small layers only)."""
-        if not self.small:
-            raise ValueError("layer exceeds the vertex budget; use contains()")
-        return geo.inside_any(self._const, x, y)
+            self._build_strips(self.polygons.collect())
+
+    def _build_strips(self, rows: list) -> None:
+        zones = [{"label": r["label"], "min_lon": r["min_lon"], "min_lat": r["min_lat"],
+                  "max_lon": r["max_lon"], "max_lat": r["max_lat"], "edges": _python_edges(r["rings"])}
+                 for r in rows]
+        lats = [e[k] for z in zones for e in z["edges"] for k in ("ylo", "yhi")]
+        self.y0 = min(lats) if lats else 0.0
+        y1 = max(lats) if lats else 0.0
+        self.strips = DEFAULT_STRIPS if y1 > self.y0 else 1
+        self.h = (y1 - self.y0) / self.strips if y1 > self.y0 else 1.0
+        strips = []
+        for i in range(self.strips):
+            lo = self.y0 + i * self.h - _STRIP_PAD
+            hi = self.y0 + (i + 1) * self.h + _STRIP_PAD
+            members = []
+            for z in zones:
+                if z["max_lat"] < lo or z["min_lat"] > hi:
+                    continue
+                edges = [e for e in z["edges"] if e["yhi"] >= lo and e["ylo"] <= hi]
+                if edges:
+                    members.append({**z, "edges": edges})
+            strips.append(members)
+        spark = self.polygons.sparkSession
+        self.strip_table = spark.createDataFrame(
+            [(i, members) for i, members in enumerate(strips)],
+            T.StructType([T.StructField("_strip", T.IntegerType()), T.StructField("_zones", T.ArrayType(_ZONE))]))
+
+    def _with_strip(self, df: DataFrame, y: str) -> DataFrame:
+        py = F.col(y)
+        idx = F.floor((py - F.lit(self.y0)) / F.lit(self.h)).cast("int")
+        # A point on the top edge of the layer belongs to the last strip.
+        idx = F.when(idx == self.strips, F.lit(self.strips - 1)).otherwise(idx)
+        return df.withColumn("_strip", idx).join(F.broadcast(self.strip_table), "_strip", "left")
 
     def label(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add ``out``: the smallest label of the polygons strictly containing (x, y), else null."""
         if self.small:
-            return df.withColumn(out, geo.smallest_containing_label(self._const, x, y))
+            joined = self._with_strip(df, y)
+            return joined.withColumn(out, geo.smallest_containing_label(F.col("_zones"), x, y)).drop(
+                "_strip", "_zones")
         return self._join_labels(df, x, y, out, lambda hits: F.min("label"))
 
     def contains(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add boolean ``out``: the point lies strictly inside some polygon of the layer."""
         if self.small:
-            return df.withColumn(out, self.contains_column(x, y))
+            joined = self._with_strip(df, y)
+            return joined.withColumn(out, geo.inside_any(F.col("_zones"), x, y)).drop("_strip", "_zones")
         joined = self._join_labels(df, x, y, "__zone_hit", lambda hits: F.max(F.lit(True)), any_label=True)
         return joined.withColumn(out, F.coalesce(F.col("__zone_hit"), F.lit(False))).drop("__zone_hit")
 

@@ -143,8 +143,8 @@ class TripJob:
     @cached_property
     def enriched(self) -> DataFrame:
         df = enrich.classify(self.routed)
-        df = self.with_zones(df)
-        feet = enrich.distance_ft(F.col("distance_m"), enrich.geodesic_m())
+        df = enrich.with_geodesic(self.with_zones(df))
+        feet = enrich.distance_ft(F.col("distance_m"), F.col("geodesic_m"))
         return (
             df.withColumn("distance", feet)
             .withColumn("speed_mph", enrich.speed_mph(F.col("distance"), F.col("duration_min")))

@@ -99,8 +99,9 @@ class TripStream:
     def _with_area(self, trips: DataFrame) -> DataFrame:
         if self.area is None:
             return trips.withColumn("in_area", F.lit(None).cast("boolean"))
-        inside = self.area.contains_column("lon_start", "lat_start") & self.area.contains_column("lon_end", "lat_end")
-        return trips.withColumn("in_area", inside)
+        df = self.area.contains(trips, "lon_start", "lat_start", "_in_start")
+        df = self.area.contains(df, "lon_end", "lat_end", "_in_end")
+        return df.withColumn("in_area", F.col("_in_start") & F.col("_in_end")).drop("_in_start", "_in_end")
 
     def _refresh_hourly(self, changed_ends: DataFrame) -> None:
         """Recount in-area trips for the (provider, day) partitions whose trips changed."""
