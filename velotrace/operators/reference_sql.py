@@ -182,3 +182,9 @@ SELECT provider, bike_id, epoch_s, reason FROM (
          AND TRY_CAST(rtrim(battery, '%') AS INTEGER) <= 100) THEN 'bad_battery' END AS reason
   FROM observations) WHERE reason IS NOT NULL
 """
+
+WEB_MERCATOR = """
+SELECT DISTINCT lon, lat, 6378137.0 * radians(lon) AS x,
+  CASE WHEN lat = 0 THEN 0.0 ELSE 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) END AS y
+FROM observations WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""

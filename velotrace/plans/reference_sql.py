@@ -90,3 +90,15 @@ SELECT f.*, 'route?point=' || {_plain('f.lat_start')} || '%2C' || {_plain('f.lon
   || '&instructions=false&vehicle=car' AS url
 FROM f ANTI JOIN have USING (lat_start, lon_start, lat_end, lon_end, format)
 """
+
+# The archive after merging every ingested row into the observations, by the poll dedupe rule.
+MERGE_OBSERVATIONS = f"""
+WITH u AS (
+  SELECT provider, bike_id, epoch_s, lat, lon, battery, is_reserved, is_disabled FROM observations
+  UNION ALL
+  SELECT provider, bike_id, epoch_s, lat, lon, battery, is_reserved, is_disabled FROM ({src.INGEST_SNAPSHOTS}))
+SELECT provider, bike_id, epoch_s, lat, lon, battery, is_reserved, is_disabled FROM (
+  SELECT *, row_number() OVER (PARTITION BY provider, bike_id, epoch_s
+    ORDER BY lat ASC NULLS LAST, lon ASC NULLS LAST, battery ASC NULLS LAST,
+             is_reserved ASC NULLS LAST, is_disabled ASC NULLS LAST) AS rn FROM u) WHERE rn = 1
+"""

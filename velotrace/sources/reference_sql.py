@@ -121,3 +121,9 @@ SELECT lat_start, lon_start, lat_end, lon_end, vehicle, CAST(pos AS INTEGER) AS
   CAST(strptime(nullif(regexp_extract(pt, '<time>([^<]*)</time>', 1), ''), '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AS time
 FROM p
 """
+
+SAMPLE_SNAPSHOTS = f"""
+WITH first AS (SELECT file_name FROM feed_files
+               WHERE provider = 'lkv-zipp-scooters' AND suffix(file_name, '.json') ORDER BY file_name LIMIT 2000)
+SELECT * FROM ({INGEST_SNAPSHOTS}) WHERE file_name IN (SELECT file_name FROM first)
+"""
