@@ -94,6 +94,13 @@ def smallest_containing_label(zones: Column, x: Column | str, y: Column | str) -
     return F.array_min(F.transform(hits, lambda z: z["label"]))
 
 
+def containing_labels(zones: Column, x: Column | str, y: Column | str) -> Column:
+    """Labels of the zones strictly containing the point (bounding box tested first)."""
+    px, py = _c(x), _c(y)
+    hits = F.filter(zones, lambda z: in_box(z, px, py) & strictly_inside(z["edges"], px, py))
+    return F.transform(hits, lambda z: z["label"])
+
+
 def inside_any(zones: Column, x: Column | str, y: Column | str) -> Column:
     """True when the point lies strictly inside any of the zones."""
     px, py = _c(x), _c(y)

@@ -1,18 +1,21 @@
 """Point-in-zone lookups against polygon layers.
 
-A layer of bounded size (a city's zones) is cut into horizontal strips and
+A layer of bounded size (a city's zones) is indexed on a regular grid and
 broadcast, after checking it against a vertex budget, so a lookup is a broadcast
-hash join on the point's strip number followed by a projection, with no shuffle of
-the points. A ray cast towards +x only meets edges whose latitude span holds the
-point, so each strip keeps just those edges of each zone and a point tests a handful
-of edges instead of all of them. A layer over the budget is
-joined instead: polygons are cut into grid cells, points meet candidate polygons
-by an equi-join on their cell, and the smallest matching label is kept per point.
+hash join on the point's cell followed by a projection, with no shuffle of the
+points. A cell that no edge of a zone touches lies wholly inside or wholly outside
+that zone, so it answers without any edge test; only cells a boundary crosses keep
+the zone, with just the edges whose latitude span meets the cell (a ray cast
+towards +x from a point in the cell can meet no others).
+
+A layer over the budget is joined instead: polygons are cut into grid cells,
+points meet candidate polygons by an equi-join on their cell, and the smallest
+matching label is kept per point.
 """
 
 from __future__ import annotations
 
-import math
+import numpy as np
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,10 @@ from velotrace.functions import geo
 DEFAULT_VERTEX_BUDGET = 200_000
 # Grid cell size in degrees for the join path.
 DEFAULT_CELL_DEG = 0.01
-# Number of horizontal strips of the constant form.
-DEFAULT_STRIPS = 128
-# Padding in degrees when assigning edges to strips, so rounding never drops an edge.
-_STRIP_PAD = 1e-9
+# Cells per axis of the broadcast index.
+DEFAULT_GRID = 128
+# Padding in degrees around edges and cells, so rounding never loses a boundary.
+_PAD = 1e-9
 
 _EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in
                       ("x1", "y1", "x2", "y2", "ylo", "yhi", "xlo", "xhi")])
@@ -52,6 +55,17 @@ def _python_edges(rings: list) -> list[dict]:
     return edges
 
 
+def _centers_inside(px: np.ndarray, py: np.ndarray, e: np.ndarray) -> np.ndarray:
+    """Crossing-parity test of many points against one polygon's edges (x1, y1, x2, y2)."""
+    x1, y1, x2, y2 = (e[:, k][None, :] for k in range(4))
+    qx, qy = px[:, None], py[:, None]
+    straddle = (y1 > qy) != (y2 > qy)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        xi = x1 + (qy - y1) * (x2 - x1) / (y2 - y1)
+    crossings = np.count_nonzero(straddle & (qx < xi), axis=1)
+    return crossings % 2 == 1
+
+
 class ZoneLayer:
     """One polygon layer, ready for point lookups."""
 
@@ -65,54 +79,90 @@ class ZoneLayer:
         ).first()
         self.small = stats["v"] <= vertex_budget
         if self.small:
-            self._build_strips(self.polygons.collect())
+            self._build_grid(self.polygons.collect())
 
-    def _build_strips(self, rows: list) -> None:
+    def _build_grid(self, rows: list) -> None:
         zones = [{"label": r["label"], "min_lon": r["min_lon"], "min_lat": r["min_lat"],
                   "max_lon": r["max_lon"], "max_lat": r["max_lat"], "edges": _python_edges(r["rings"])}
                  for r in rows]
-        lats = [e[k] for z in zones for e in z["edges"] for k in ("ylo", "yhi")]
-        self.y0 = min(lats) if lats else 0.0
-        y1 = max(lats) if lats else 0.0
-        self.strips = DEFAULT_STRIPS if y1 > self.y0 else 1
-        self.h = (y1 - self.y0) / self.strips if y1 > self.y0 else 1.0
-        strips = []
-        for i in range(self.strips):
-            lo = self.y0 + i * self.h - _STRIP_PAD
-            hi = self.y0 + (i + 1) * self.h + _STRIP_PAD
-            members = []
-            for z in zones:
-                if z["max_lat"] < lo or z["min_lat"] > hi:
+        xs = [v for z in zones for e in z["edges"] for v in (e["x1"], e["x2"])]
+        ys = [v for z in zones for e in z["edges"] for v in (e["y1"], e["y2"])]
+        self.x0, self.y0 = (min(xs), min(ys)) if xs else (0.0, 0.0)
+        x1, y1 = (max(xs), max(ys)) if xs else (0.0, 0.0)
+        self.nx = DEFAULT_GRID if x1 > self.x0 else 1
+        self.ny = DEFAULT_GRID if y1 > self.y0 else 1
+        self.dx = (x1 - self.x0) / self.nx if x1 > self.x0 else 1.0
+        self.dy = (y1 - self.y0) / self.ny if y1 > self.y0 else 1.0
+        sure: dict[int, list[str]] = {}
+        partial: dict[int, list[dict]] = {}
+        for z in zones:
+            if not z["edges"]:
+                continue
+            e = np.array([[d["x1"], d["y1"], d["x2"], d["y2"]] for d in z["edges"]])
+            elo, ehi = np.minimum(e[:, 1], e[:, 3]), np.maximum(e[:, 1], e[:, 3])
+            boundary = set()
+            for d in z["edges"]:
+                for ix in range(self._ix(d["xlo"] - _PAD), self._ix(d["xhi"] + _PAD) + 1):
+                    for iy in range(self._iy(d["ylo"] - _PAD), self._iy(d["yhi"] + _PAD) + 1):
+                        boundary.add((ix, iy))
+            ix0, ix1 = max(self._ix(z["min_lon"]), 0), min(self._ix(z["max_lon"]), self.nx - 1)
+            iy0, iy1 = max(self._iy(z["min_lat"]), 0), min(self._iy(z["max_lat"]), self.ny - 1)
+            gx, gy = np.meshgrid(np.arange(ix0, ix1 + 1), np.arange(iy0, iy1 + 1), indexing="ij")
+            gx, gy = gx.ravel(), gy.ravel()
+            keep = np.array([(a, b) not in boundary for a, b in zip(gx.tolist(), gy.tolist())], dtype=bool)
+            cx = self.x0 + (gx[keep] + 0.5) * self.dx
+            cy = self.y0 + (gy[keep] + 0.5) * self.dy
+            if len(cx):
+                inside = _centers_inside(cx, cy, e)
+                for a, b in zip(gx[keep][inside].tolist(), gy[keep][inside].tolist()):
+                    sure.setdefault(b * self.nx + a, []).append(z["label"])
+            for a, b in boundary:
+                if not (0 <= a < self.nx and 0 <= b < self.ny):
                     continue
-                edges = [e for e in z["edges"] if e["yhi"] >= lo and e["ylo"] <= hi]
-                if edges:
-                    members.append({**z, "edges": edges})
-            strips.append(members)
+                lo, hi = self.y0 + b * self.dy - _PAD, self.y0 + (b + 1) * self.dy + _PAD
+                band = np.nonzero((ehi >= lo) & (elo <= hi))[0]
+                if len(band):
+                    partial.setdefault(b * self.nx + a, []).append({**z, "edges": [z["edges"][i] for i in band]})
+        cells = sorted(set(sure) | set(partial))
         spark = self.polygons.sparkSession
-        self.strip_table = spark.createDataFrame(
-            [(i, members) for i, members in enumerate(strips)],
-            T.StructType([T.StructField("_strip", T.IntegerType()), T.StructField("_zones", T.ArrayType(_ZONE))]))
+        self.cell_table = spark.createDataFrame(
+            [(c, sure.get(c, []), partial.get(c, [])) for c in cells],
+            T.StructType([T.StructField("_cell", T.IntegerType()),
+                          T.StructField("_sure", T.ArrayType(T.StringType())),
+                          T.StructField("_zones", T.ArrayType(_ZONE))]))
+
+    def _ix(self, x: float) -> int:
+        return int(np.floor((x - self.x0) / self.dx))
+
+    def _iy(self, y: float) -> int:
+        return int(np.floor((y - self.y0) / self.dy))
+
+    def _with_cell(self, df: DataFrame, x: str, y: str) -> DataFrame:
+        def index(v: str, origin: float, step: float, n: int) -> F.Column:
+            i = F.floor((F.col(v) - F.lit(origin)) / F.lit(step)).cast("int")
+            # A point on the far edge of the layer belongs to the last cell.
+            i = F.when(i == n, F.lit(n - 1)).otherwise(i)
+            return F.when((i >= 0) & (i < n), i)
 
-    def _with_strip(self, df: DataFrame, y: str) -> DataFrame:
-        py = F.col(y)
-        idx = F.floor((py - F.lit(self.y0)) / F.lit(self.h)).cast("int")
-        # A point on the top edge of the layer belongs to the last strip.
-        idx = F.when(idx == self.strips, F.lit(self.strips - 1)).otherwise(idx)
-        return df.withColumn("_strip", idx).join(F.broadcast(self.strip_table), "_strip", "left")
+        cell = index(y, self.y0, self.dy, self.ny) * F.lit(self.nx) + index(x, self.x0, self.dx, self.nx)
+        return df.withColumn("_cell", cell).join(F.broadcast(self.cell_table), "_cell", "left")
 
     def label(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add ``out``: the smallest label of the polygons strictly containing (x, y), else null."""
         if self.small:
-            joined = self._with_strip(df, y)
-            return joined.withColumn(out, geo.smallest_containing_label(F.col("_zones"), x, y)).drop(
-                "_strip", "_zones")
+            joined = self._with_cell(df, x, y)
+            partial = geo.containing_labels(F.col("_zones"), x, y)
+            label = F.array_min(F.concat(F.coalesce(F.col("_sure"), F.array().cast("array<string>")),
+                                         F.coalesce(partial, F.array().cast("array<string>"))))
+            return joined.withColumn(out, label).drop("_cell", "_sure", "_zones")
         return self._join_labels(df, x, y, out, lambda hits: F.min("label"))
 
     def contains(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add boolean ``out``: the point lies strictly inside some polygon of the layer."""
         if self.small:
-            joined = self._with_strip(df, y)
-            return joined.withColumn(out, geo.inside_any(F.col("_zones"), x, y)).drop("_strip", "_zones")
+            joined = self._with_cell(df, x, y)
+            hit = (F.coalesce(F.size("_sure"), F.lit(0)) > 0) | geo.inside_any(F.col("_zones"), x, y)
+            return joined.withColumn(out, hit).drop("_cell", "_sure", "_zones")
         joined = self._join_labels(df, x, y, "__zone_hit", lambda hits: F.max(F.lit(True)), any_label=True)
         return joined.withColumn(out, F.coalesce(F.col("__zone_hit"), F.lit(False))).drop("__zone_hit")
 
