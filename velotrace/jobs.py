@@ -367,3 +367,8 @@ def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, load(spark, tables_dir, "observations"), _feeds(spark, tables_dir),
                zones.polygon_scan(load(spark, tables_dir, "zone_features")),
                load(spark, tables_dir, "route_responses"), _weather(spark, tables_dir), fresh_dir(spark, "runs"))
+
+
+def id_rotation_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from velotrace.operators.linking import link_rotated_ids
+    return link_rotated_ids(dedupe(load(spark, tables_dir, "observations")))
