@@ -25,6 +25,26 @@ from velotrace.tables import load
 DEFAULT_PROVIDER = "lkv-zipp-scooters"
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """The result computed once (checkpointed in the shared folder) for writing and returning."""
+    from velotrace.session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    from velotrace.session import fresh_dir
+    return out_dir or fresh_dir(spark, name)
+
+
+def _csv_report(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write a report as CSV with a header per provider and return it."""
+    from velotrace.plans import export
+    result = _materialized(df)
+    export.write_csv(result, _out(df.sparkSession, out_dir, name))
+    return result
+
+
 def _job(spark: SparkSession, tables_dir: str, audit: bool = False) -> TripJob:
     return TripJob(load(spark, tables_dir, "observations"),
                    zones.polygon_scan(load(spark, tables_dir, "zone_features")),
@@ -57,8 +77,19 @@ def skip_bad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.rejected_snapshots(feeds.parse_snapshots(_feeds(spark, tables_dir)))
 
 
-def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.ingest_snapshots(_feeds(spark, tables_dir))
+def ingest_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Observation rows of the accepted feed files, written as Parquet by provider and UTC date.
+
+    Rejected files are written beside them with their reason (``<out>/rejected``).
+    """
+    from velotrace.functions.time import epoch_date
+    out = _out(spark, out_dir, "ingest")
+    parsed = _materialized(feeds.parse_snapshots(_feeds(spark, tables_dir)))
+    feeds.rejected_snapshots(parsed).write.mode("overwrite").parquet(f"{out}/rejected")
+    rows = feeds.normalize_fields(feeds.snapshot_flatten(parsed)).select(*feeds.OBSERVATION_COLUMNS, "file_name")
+    (rows.withColumn("date", epoch_date("epoch_s")).write.mode("overwrite")
+     .partitionBy("provider", "date").parquet(f"{out}/observations"))
+    return spark.read.parquet(f"{out}/observations").select(*feeds.OBSERVATION_COLUMNS, "file_name")
 
 
 def sample_snapshots(spark: SparkSession, tables_dir: str, provider: str = DEFAULT_PROVIDER,
@@ -207,8 +238,12 @@ def trip_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("provider", "trip_id", enrich.speed_mph(feet, F.col("duration_min")).alias("speed_mph"))
 
 
-def route_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _job(spark, tables_dir).route_lines
+def route_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed car lines per in-area trip; also written as GeoJSON features with ``trip_id``."""
+    from velotrace.plans import export
+    lines = _materialized(_job(spark, tables_dir).route_lines)
+    export.write_geojson(export.route_line_features(lines), _out(spark, out_dir, "route_lines"))
+    return lines
 
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,13 +253,27 @@ def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- clean trips and reports ----------------------------------------------------------------------
 
-def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _job(spark, tables_dir).clean.select(*CLEAN_TRIP_COLUMNS)
+def clean_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean trips; also writes them as CSV per provider, the route lines as GeoJSON and
+    the rows seen by each stage (``stage_row_counts``), all from one pass over the data."""
+    from velotrace.plans import export
+    out = _out(spark, out_dir, "trips")
+    job = _job(spark, tables_dir, audit=True)
+    clean = _materialized(job.clean.select(*CLEAN_TRIP_COLUMNS))
+    counts = job.stage_counts()
+    spark.createDataFrame(list(counts.items()), "stage string, rows bigint").write.mode("overwrite").parquet(
+        f"{out}/stage_row_counts")
+    export.write_csv(clean, f"{out}/clean_trips")
+    export.write_geojson(export.route_line_features(job.route_lines), f"{out}/route_lines")
+    return clean
 
 
-def straight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from velotrace.plans.export import straight_line_geometry
-    return straight_line_geometry(_job(spark, tables_dir).clean).select("provider", "trip_id", "geometry")
+def straight_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two-point Web Mercator lines per clean trip; also written as GeoJSON with the trip columns."""
+    from velotrace.plans import export
+    clean = _materialized(_job(spark, tables_dir).clean.select(*CLEAN_TRIP_COLUMNS))
+    export.write_geojson(export.straight_line_features(clean), _out(spark, out_dir, "straight_lines"))
+    return export.straight_line_geometry(clean).select("provider", "trip_id", "geometry")
 
 
 def bike_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,29 +284,34 @@ def bike_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bike_activity_span(_job(spark, tables_dir).clean)
 
 
-def bike_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bike_details(_job(spark, tables_dir).clean)
+def bike_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Also written as CSV with a header, one folder per provider."""
+    return _csv_report(reports.bike_details(_job(spark, tables_dir).clean), out_dir, "bike_details")
 
 
 def daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_trips(_job(spark, tables_dir).clean)
 
 
-def daily_trips_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_trips_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Also written as CSV with a header, one folder per provider."""
     w = weather.weather_scan(load(spark, tables_dir, "weather_daily"))
-    return reports.daily_trips_weather(reports.daily_trips(_job(spark, tables_dir).clean), w)
+    df = reports.daily_trips_weather(reports.daily_trips(_job(spark, tables_dir).clean), w)
+    return _csv_report(df, out_dir, "daily_trips_weather")
 
 
 def daily_trips_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_trips_by_type(_job(spark, tables_dir).clean)
 
 
-def neighborhood_od(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.origin_destination(_job(spark, tables_dir).clean, "neighborhood_start", "neighborhood_end")
+def neighborhood_od(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Also written as CSV with a header, one folder per provider."""
+    return _csv_report(reports.origin_destination(_job(spark, tables_dir).clean, "neighborhood_start", "neighborhood_end"), out_dir, "neighborhood_od")
 
 
-def ward_od(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.origin_destination(_job(spark, tables_dir).clean, "ward_start", "ward_end")
+def ward_od(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Also written as CSV with a header, one folder per provider."""
+    return _csv_report(reports.origin_destination(_job(spark, tables_dir).clean, "ward_start", "ward_end"), out_dir, "ward_od")
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,15 +363,20 @@ def routing_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed(job)
 
 
-def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Failing rows with their reason, also written to a quarantine table (``split_valid``
+    passes the other rows on unchanged)."""
     from velotrace.operators.quality import split_valid
     _, bad = split_valid(load(spark, tables_dir, "observations"))
-    return bad.select("provider", "bike_id", "epoch_s", "reason")
+    path = _out(spark, out_dir, "quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("provider", "bike_id", "epoch_s", "reason")
 
 
 def weather_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from velotrace.operators.model import weather_demand_model as fit
-    return fit(daily_trips_weather(spark, tables_dir))
+    daily = reports.daily_trips(_job(spark, tables_dir).clean)
+    return fit(reports.daily_trips_weather(daily, _weather(spark, tables_dir)))
 
 
 def merge_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def daily_trips(clean: DataFrame) -> DataFrame:
 def daily_trips_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Daily counts beside that day's weather; days missing on either side are dropped.
 
-    The weather side has at most one row per calendar day, so it is broadcast.
+    The weather side has one row per calendar day; adaptive execution broadcasts it
+    when its measured size is small and joins by shuffle otherwise.
     """
-    return daily.join(F.broadcast(weather), "date").select(
+    return daily.join(weather, "date").select(
         "provider", "date", "count", "avg_wind", "precipitation", "max_temp")
 
 

@@ -136,7 +136,7 @@ def merge_observations(spark: SparkSession, archive_path: str, new_rows: DataFra
     touched = incoming.select("provider", "date").distinct()
     try:
         stored = spark.read.parquet(archive_path)
-        stored = stored.join(F.broadcast(touched), ["provider", "date"], "left_semi").select(*DEDUPED_COLUMNS, "date")
+        stored = stored.join(touched, ["provider", "date"], "left_semi").select(*DEDUPED_COLUMNS, "date")
         combined = stored.unionByName(incoming)
     except Exception as err:  # no archive yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
@@ -186,7 +186,7 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
     diff = new_parts.join(old_parts, ["provider", "date"], "full_outer")
     changed = diff.filter(F.col("f").isNull() | F.col("g").isNull() | (F.col("f") != F.col("g")))
     changed = changed.select("provider", "date", F.col("f").isNull().alias("vanished")).checkpoint(eager=True)
-    rewrite = incoming.join(F.broadcast(changed.filter(~F.col("vanished"))), ["provider", "date"], "left_semi")
+    rewrite = incoming.join(changed.filter(~F.col("vanished")), ["provider", "date"], "left_semi")
     (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "date").parquet(table_path))
     _drop_partitions(spark, table_path, changed.filter("vanished").select("provider", "date"))
@@ -195,12 +195,9 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
 
 def _drop_partitions(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
     """Delete partition folders of a table this module writes whose rows all vanished."""
-    gone = parts.limit(100_000).collect()
-    if not gone:
-        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for row in gone:
+    for row in parts.toLocalIterator():
         p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/provider={row['provider']}/date={row['date']}")
         p.getFileSystem(conf).delete(p, True)
 
