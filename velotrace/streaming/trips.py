@@ -9,6 +9,10 @@ can only change the trips around it, so each micro-batch
    vehicle's trips from its last poll before ``m`` onwards, and
 3. replaces the stored trips of those vehicles that end at or after ``m``.
 
+Reads stay bounded: the last poll before ``m`` is looked up in the date partitions
+of a lookback window, and in older partitions only for vehicles whose first poll
+(kept in a small per-vehicle table) lies before that window.
+
 Replaying a batch after a failure repeats the same steps with the same result, and
 the stream checkpoint records which input has been consumed. Optionally the job
 keeps an hourly count of in-area trips, recomputed for the hours whose trips changed.
@@ -26,6 +30,10 @@ from velotrace.plans import runs
 from velotrace.session import work_dir
 
 
+# How far before a batch's earliest row the recent archive partitions reach (rows arrive up to 72 h late).
+DEFAULT_LOOKBACK_S = 4 * 86400
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -39,10 +47,11 @@ class TripStream:
     """Micro-batch handler maintaining ``<root>/archive``, ``<root>/trips`` and, with an
     area layer, ``<root>/hourly`` (in-area trips per provider and hour of their end)."""
 
-    def __init__(self, spark: SparkSession, root: str, area=None):
+    def __init__(self, spark: SparkSession, root: str, area=None, lookback_s: int = DEFAULT_LOOKBACK_S):
         self.spark = spark
         self.root = root.rstrip("/")
         self.area = area
+        self.lookback_s = lookback_s
         work_dir(spark)
 
     @property
@@ -57,6 +66,10 @@ class TripStream:
     def hourly_path(self) -> str:
         return f"{self.root}/hourly"
 
+    @property
+    def vehicles_path(self) -> str:
+        return f"{self.root}/vehicles"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new = batch.select(*DEDUPED_COLUMNS).checkpoint(eager=True)
@@ -64,15 +77,29 @@ class TripStream:
             return
         runs.merge_observations(spark, self.archive_path, new)
         touched = new.groupBy("provider", "bike_id").agg(F.min("epoch_s").alias("m")).checkpoint(eager=True)
-
-        archive = spark.read.parquet(self.archive_path).select(*DEDUPED_COLUMNS)
-        rows = archive.join(touched, ["provider", "bike_id"])
-        prev = rows.filter(F.col("epoch_s") < F.col("m")).groupBy("provider", "bike_id").agg(
-            F.max("epoch_s").alias("from_s"))
-        scope = touched.join(prev, ["provider", "bike_id"], "left").select(
-            "provider", "bike_id", "m", F.coalesce("from_s", "m").alias("from_s"))
-        recent = archive.join(scope, ["provider", "bike_id"]).filter(F.col("epoch_s") >= F.col("from_s"))
-        fresh = infer_trips(recent.select(*DEDUPED_COLUMNS)).select(*TRIP_COLUMNS)
+        first_seen = self._update_vehicles(touched)
+        m_min = touched.agg(F.min("m")).first()[0]
+        horizon = m_min - self.lookback_s
+
+        # Each touched vehicle's last poll before its earliest new row: looked up in the recent
+        # date partitions, and in older ones only for vehicles first seen before the horizon.
+        archive = spark.read.parquet(self.archive_path).select(*DEDUPED_COLUMNS, "date")
+        recent = archive.filter(F.col("date") >= epoch_date(F.lit(horizon)))
+        prev = (recent.join(touched, ["provider", "bike_id"]).filter(F.col("epoch_s") < F.col("m"))
+                .groupBy("provider", "bike_id").agg(F.max("epoch_s").alias("from_s")))
+        deep = (touched.join(prev, ["provider", "bike_id"], "left_anti")
+                .join(first_seen.filter(F.col("first_s") < horizon), ["provider", "bike_id"], "left_semi"))
+        older = (archive.filter(F.col("date") <= epoch_date(F.lit(horizon)))
+                 .join(deep, ["provider", "bike_id"]).filter(F.col("epoch_s") < F.col("m"))
+                 .groupBy("provider", "bike_id").agg(F.max("epoch_s").alias("from_s")))
+        scope = (touched.join(prev.unionByName(older).groupBy("provider", "bike_id").agg(F.max("from_s").alias("from_s")),
+                              ["provider", "bike_id"], "left")
+                 .select("provider", "bike_id", "m", F.coalesce("from_s", "m").alias("from_s"))
+                 .checkpoint(eager=True))
+        from_min = scope.agg(F.min("from_s")).first()[0]
+        rows = (archive.filter(F.col("date") >= epoch_date(F.lit(from_min)))
+                .join(scope, ["provider", "bike_id"]).filter(F.col("epoch_s") >= F.col("from_s")))
+        fresh = infer_trips(rows.select(*DEDUPED_COLUMNS)).select(*TRIP_COLUMNS)
         fresh = self._with_area(fresh).withColumn("date", epoch_date("epoch_end"))
 
         stored = _read_or_none(spark, self.trips_path)
@@ -80,6 +107,7 @@ class TripStream:
             fresh.write.mode("overwrite").partitionBy("provider", "date").parquet(self.trips_path)
             self._refresh_hourly(fresh.select("provider", "epoch_end"))
             return
+        stored = stored.filter(F.col("date") >= epoch_date(F.lit(m_min)))
         stale = stored.join(scope.select("provider", "bike_id", "m"), ["provider", "bike_id"]).filter(
             F.col("epoch_end") >= F.col("m")).drop("m")
         parts = (fresh.select("provider", "date").unionByName(stale.select("provider", "date"))
@@ -96,6 +124,16 @@ class TripStream:
         runs._drop_partitions(spark, self.trips_path, emptied)
         self._refresh_hourly(changed_ends)
 
+    def _update_vehicles(self, touched: DataFrame) -> DataFrame:
+        """Keep ``<root>/vehicles``: each vehicle's first poll time; returns the updated table."""
+        spark = self.spark
+        seen = _read_or_none(spark, self.vehicles_path)
+        incoming = touched.select("provider", "bike_id", F.col("m").alias("first_s"))
+        merged = incoming if seen is None else seen.unionByName(incoming)
+        merged = merged.groupBy("provider", "bike_id").agg(F.min("first_s").alias("first_s")).checkpoint(eager=True)
+        merged.write.mode("overwrite").partitionBy("provider").parquet(self.vehicles_path)
+        return merged
+
     def _with_area(self, trips: DataFrame) -> DataFrame:
         if self.area is None:
             return trips.withColumn("in_area", F.lit(None).cast("boolean"))
