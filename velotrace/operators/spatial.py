@@ -15,6 +15,8 @@ matching label is kept per point.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 
 from pyspark.sql import DataFrame
@@ -125,11 +127,14 @@ class ZoneLayer:
                     partial.setdefault(b * self.nx + a, []).append({**z, "edges": [z["edges"][i] for i in band]})
         cells = sorted(set(sure) | set(partial))
         spark = self.polygons.sparkSession
-        self.cell_table = spark.createDataFrame(
-            [(c, sure.get(c, []), partial.get(c, [])) for c in cells],
-            T.StructType([T.StructField("_cell", T.IntegerType()),
-                          T.StructField("_sure", T.ArrayType(T.StringType())),
-                          T.StructField("_zones", T.ArrayType(_ZONE))]))
+        # The cells travel as one JSON document parsed on the JVM side, so reading them for a
+        # broadcast needs no Python worker.
+        doc = json.dumps([{"_cell": c, "_sure": sure.get(c, []), "_zones": partial.get(c, [])} for c in cells])
+        cell = T.StructType([T.StructField("_cell", T.IntegerType()),
+                             T.StructField("_sure", T.ArrayType(T.StringType())),
+                             T.StructField("_zones", T.ArrayType(_ZONE))])
+        self.cell_table = spark.createDataFrame([(doc,)], "doc string").select(
+            F.inline(F.from_json("doc", T.ArrayType(cell))))
 
     def _ix(self, x: float) -> int:
         return int(np.floor((x - self.x0) / self.dx))
