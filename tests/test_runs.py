@@ -136,3 +136,19 @@ def test_approximate_aggregates_within_bounds(spark, tables):
             import math
             target, slack = math.ceil(qq * n), math.ceil(0.01 * n)
             assert any(abs((i + 1) - target) <= slack for i, x in enumerate(values) if x == v)
+
+
+def test_provider_run_rerun_in_same_folder(spark, tables):
+    from velotrace.plans.runs import provider_run
+    from velotrace.session import fresh_dir
+    from velotrace.sources import zones
+    from velotrace.sources.weather import weather_scan
+    from velotrace.tables import load
+
+    out = fresh_dir(spark, "rerun")
+    args = (spark, "lkv-zipp-scooters", load(spark, tables, "observations"), load(spark, tables, "feed_files"),
+            zones.polygon_scan(load(spark, tables, "zone_features")), load(spark, tables, "route_responses"),
+            weather_scan(load(spark, tables, "weather_daily")), out)
+    first = {r.output: r.rows for r in provider_run(*args).collect()}
+    second = {r.output: r.rows for r in provider_run(*args).collect()}
+    assert first == second and first["observations"] > 0

@@ -239,8 +239,9 @@ def rebuild_trip_partitions(spark: SparkSession, table_path: str, job: TripJob,
 def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: str) -> tuple[DataFrame, DataFrame]:
     """Ingest feed files not listed in the archive's ledger; append rows and list rejects.
 
-    Returns (new observation rows, rejected files). The ledger ``_files`` records
-    every file name handled, so a rerun ingests nothing twice.
+    Returns (every observation row ingested into the archive so far, every rejected
+    file). The ledger ``_files`` records each file name handled, so a rerun reads no
+    file twice and returns the same tables.
     """
     work_dir(spark)
     ledger_path = f"{archive_path}/_files"
@@ -258,14 +259,16 @@ def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: s
     archive_rows(rows).write.mode("append").partitionBy("provider", "date").parquet(rows_path)
     rejected.write.mode("append").parquet(f"{archive_path}/rejected")
     parsed.select("file_name").write.mode("append").parquet(ledger_path)
-    return rows.drop("file_name"), rejected
+    archived = spark.read.parquet(rows_path).select(*feeds.OBSERVATION_COLUMNS)
+    return archived, spark.read.parquet(f"{archive_path}/rejected")
 
 
 def provider_outputs(spark: SparkSession, observations: DataFrame, feed_files: DataFrame, polygons: DataFrame,
                      responses: DataFrame, weather: DataFrame, out_dir: str) -> DataFrame:
     """Ingest new feed files, extend the observations, compute and write every output.
 
-    Returns ``provider, output, rows``; rows are counted from the written files.
+    Returns ``provider, output, rows``; rows are counted from the written files, and
+    ``observations`` counts the rows ingested from the feed files into the archive.
     """
     new_rows, rejected = ingest_new_files(spark, feed_files, f"{out_dir}/archive")
     base = observations.select(*feeds.OBSERVATION_COLUMNS)
