@@ -26,6 +26,7 @@ CASES = {
     "arrival_latency": ops_sql.ARRIVAL_LATENCY,
     "id_generation_filter": ops_sql.ID_GENERATION_FILTER,
     "validate_observations": ops_sql.VALIDATE_OBSERVATIONS,
+    "vehicles_by_neighborhood": ops_sql.VEHICLES_BY_NEIGHBORHOOD,
 }
 
 

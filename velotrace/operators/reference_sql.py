@@ -188,3 +188,13 @@ SELECT DISTINCT lon, lat, 6378137.0 * radians(lon) AS x,
   CASE WHEN lat = 0 THEN 0.0 ELSE 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) END AS y
 FROM observations WHERE lon IS NOT NULL AND lat IS NOT NULL
 """
+
+VEHICLES_BY_NEIGHBORHOOD = f"""
+WITH d AS (SELECT * FROM ({DEDUPED}) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+pos AS (SELECT DISTINCT lon, lat FROM d),
+k AS (SELECT lon || '|' || lat AS pid, lon AS px, lat AS py FROM pos),
+z AS (SELECT pid, min(label) AS label FROM ({point_in_zones("SELECT * FROM k", "layer = 'neighborhoods'")}) GROUP BY pid)
+SELECT d.provider, make_timestamp((d.epoch_s - d.epoch_s % 3600) * 1000000) AS hour, z.label AS neighborhood,
+  count(DISTINCT d.bike_id) AS vehicles
+FROM d JOIN z ON z.pid = d.lon || '|' || d.lat GROUP BY ALL
+"""
