@@ -20,7 +20,7 @@ keeps an hourly count of in-area trips, recomputed for the hours whose trips cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrace.functions.time import epoch_date, epoch_hour
@@ -177,9 +177,4 @@ def run_trip_stream(stream: DataFrame, state: TripStream, checkpoint_dir: str) -
     query.awaitTermination()
 
 
-def arrival_ordered(observations: DataFrame) -> DataFrame:
-    """Observation rows ordered by arrival (``received_at``), for replaying a history in order."""
-    return observations.orderBy("received_at", "provider", "bike_id", "epoch_s")
-
-
-__all__ = ["TripStream", "run_trip_stream", "Window"]
+__all__ = ["TripStream", "run_trip_stream"]
