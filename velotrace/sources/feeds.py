@@ -9,6 +9,8 @@ whole, with a reason, and the run continues.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,17 @@ def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
     return feed_rows_from_files(raw, root)
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """A file's path below ``root``, from the URI-encoded path Spark reports (``_metadata.file_path``)."""
+    decoded = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    anchor = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "", root).strip("/") + "/"
+    at = F.locate(anchor, decoded)
+    return F.when(at > 0, F.substr(decoded, at + F.lit(len(anchor))))
+
+
 def feed_rows_from_files(raw: DataFrame, root: str) -> DataFrame:
     """Shape file-source rows (``body, path, mtime``) as feed file rows."""
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + root.lstrip("/").replace(".", r"\.") + r"/(.*)$", 1)
+    rel = relative_path(F.col("path"), root)
     return raw.select(
         rel.alias("file_name"),
         F.split(rel, "/")[0].alias("provider"),
