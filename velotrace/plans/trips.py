@@ -6,7 +6,7 @@ Stages, each a DataFrame built on the previous one:
 2. ``trips``     inferred moves with their number within the vehicle (one window),
                  checkpointed so that later stages never recompute the window
 3. ``numbered``  provider-wide consecutive trip ids
-4. ``in_area``   both ends strictly inside the operating area
+4. ``in_area``   both ends strictly inside the operating area (checkpointed)
 5. ``enriched``  zones, battery, duration class, routed distance and time, speed
 
 With ``audit=True`` each stage's row count is recorded by the same jobs that compute
@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from velotrace.functions import geo
 from velotrace.functions.battery import battery_fraction
 from velotrace.functions.time import epoch_to_ntz
 from velotrace.operators import enrich
@@ -97,10 +98,17 @@ class TripJob:
 
     @cached_property
     def in_area(self) -> DataFrame:
-        df = self.area.contains(self.numbered, "lon_start", "lat_start", "_in_start")
+        base = self.numbered
+        # Zone tests are CPU-heavy per row: spread a trips table of few partitions over the
+        # cluster's cores first (a large table already has enough partitions).
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.trips.rdd.getNumPartitions() < cores:
+            base = base.repartition(cores)
+        df = self.area.contains(base, "lon_start", "lat_start", "_in_start")
         df = self.area.contains(df, "lon_end", "lat_end", "_in_end")
         df = df.filter(F.col("_in_start") & F.col("_in_end")).drop("_in_start", "_in_end")
-        return self._observe("in_area", df)
+        # Materialized once: the clean trips, route lines and route requests all start here.
+        return self._observe("in_area", df).checkpoint(eager=True)
 
     def with_zones(self, df: DataFrame) -> DataFrame:
         df = self.neighborhoods.label(df, "lon_start", "lat_start", "neighborhood_start")
@@ -143,8 +151,9 @@ class TripJob:
     @cached_property
     def enriched(self) -> DataFrame:
         df = enrich.classify(self.routed)
-        df = enrich.with_geodesic(self.with_zones(df))
-        feet = enrich.distance_ft(F.col("distance_m"), F.col("geodesic_m"))
+        df = self.with_zones(df)
+        # The straight-line length is only evaluated where the router answered 0 m.
+        feet = enrich.distance_ft(F.col("distance_m"), geo.geodesic_m("lat_start", "lon_start", "lat_end", "lon_end"))
         return (
             df.withColumn("distance", feet)
             .withColumn("speed_mph", enrich.speed_mph(F.col("distance"), F.col("duration_min")))
