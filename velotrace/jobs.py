@@ -431,3 +431,40 @@ def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def id_rotation_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
     from velotrace.operators.linking import link_rotated_ids
     return link_rotated_ids(dedupe(load(spark, tables_dir, "observations")))
+
+
+# -- small building blocks of the trip job, as queries of their own ----------------------------------
+
+def order_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated polls in trip-numbering order: provider, vehicle id descending, poll time.
+
+    A range-partitioned global sort, meant for exports; the trip job itself only sorts
+    within each vehicle's window.
+    """
+    return dedupe(load(spark, tables_dir, "observations")).orderBy(
+        "provider", F.col("bike_id").desc(), "epoch_s")
+
+
+def make_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each observation's position as a WGS-84 point ``[lon, lat]`` (null when a coordinate is missing)."""
+    obs = load(spark, tables_dir, "observations")
+    lon, lat = F.col("lon").try_cast("double"), F.col("lat").try_cast("double")
+    point = F.when(lon.isNotNull() & lat.isNotNull(), F.array(lon, lat))
+    return obs.select("provider", "bike_id", "epoch_s", point.alias("point"))
+
+
+def prune_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation columns the trip job reads; status flags, vehicle type and names are dropped."""
+    return load(spark, tables_dir, "observations").select("provider", "bike_id", "epoch_s", "lat", "lon", "battery")
+
+
+def filter_trip_type(spark: SparkSession, tables_dir: str, types: tuple[str, ...] = ("trip",)) -> DataFrame:
+    """Clean trips of the given types (ordinary trips by default), as the reports select them."""
+    return _job(spark, tables_dir).clean.select(*CLEAN_TRIP_COLUMNS).filter(F.col("type").isin(*types))
+
+
+def date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean trip's UTC start date, as a date and as unpadded ``M/D/YYYY`` text (the weather file's form)."""
+    clean = _job(spark, tables_dir).clean
+    day = F.to_date("timestamp_start")
+    return clean.select("provider", "trip_id", day.alias("date"), F.date_format(day, "M/d/yyyy").alias("date_text"))

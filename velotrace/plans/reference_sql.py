@@ -102,3 +102,11 @@ SELECT provider, bike_id, epoch_s, lat, lon, battery, is_reserved, is_disabled F
     ORDER BY lat ASC NULLS LAST, lon ASC NULLS LAST, battery ASC NULLS LAST,
              is_reserved ASC NULLS LAST, is_disabled ASC NULLS LAST) AS rn FROM u) WHERE rn = 1
 """
+
+FILTER_TRIP_TYPE_CORE = f"SELECT provider, trip_id, type FROM ({CLEAN_CORE}) WHERE type = 'trip'"
+
+DATE_KEY = f"""
+SELECT provider, trip_id, CAST(timestamp_start AS DATE) AS date,
+  strftime(CAST(timestamp_start AS DATE), '%-m/%-d/%Y') AS date_text
+FROM ({CLEAN_CORE})
+"""
