@@ -16,7 +16,9 @@ the whole set, and the set without each one of its shingles.
 Documents with the same set form a class. Each signature first links two of its classes; the rest
 are compared only where a signature's classes aren't connected yet. So large groups
 of near copies take about as many comparisons as they have members, and no link that could join
-two components is left out. Every comparison is made on the whole sets.
+two components is left out. A pair is first judged by its outlines, the numbers of
+shingles by a few bits of their hashes: what those have in common bounds what the sets have. The
+pairs that remain are compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrace.llm.arrow import schema_of, slices
+from velotrace.llm.arrow import schema_of, slices, table_of
 from velotrace.llm.bitmaps import bitmap_of
 from velotrace.llm.components import components
 from velotrace.llm.hashing import Bitmap, distinct_shingles, mix
@@ -36,7 +39,7 @@ from velotrace.llm.storage import stored
 
 _U = np.uint64
 _TINY = 7  # the largest set for which a partner may differ in one shingle only
-SCANNED = schema_of("row long, n_shingles long, class long, common long")
+SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, common long")
 SIGNATURES = schema_of("signature long, class long")
 SETS = schema_of("class long, shingles array<long>")
 
@@ -47,6 +50,19 @@ def class_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + _U(len(shingles))], _U)).view(np.int64)[0])
 
 
+def outline_of(shingles: np.ndarray) -> bytes:
+    """How many shingles there are for each value of the lowest bits, about two to four for each value."""
+    buckets = 1 << (len(shingles) // 4).bit_length()
+    return np.bincount((shingles & _U(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
+
+
+def may_link(a: bytes, b: bytes) -> bool:
+    """Whether two sets with these outlines can have a similarity of 4/5 or more."""
+    x, y = sorted((np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")), key=len)
+    y = y.reshape(-1, len(x)).sum(axis=0)
+    return 9 * int(np.minimum(x, y).sum()) >= 4 * int(x.sum() + y.sum())
+
+
 def band_of(size: int) -> int:
     """0 for up to 7 shingles, then one band for each doubling."""
     return max(0, ((size - 1) // _TINY).bit_length())
@@ -81,24 +97,21 @@ def signatures(shingles: np.ndarray, common: Bitmap) -> np.ndarray:
 
 
 def _scan(docs: DataFrame, often: int) -> DataFrame:
-    """Each text's number of shingles and class; besides, shingles that a task has met ``often``."""
+    """Each text's number of shingles, class and outline; besides, shingles that a task has met ``often``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def common() -> pa.RecordBatch:
             values, n = np.unique(np.concatenate(held), return_counts=True)
-            values = values[n >= often].view(np.int64)
-            none = pa.nulls(len(values), pa.int64())
             held.clear()
-            return pa.RecordBatch.from_arrays([none, none, none, pa.array(values)], SCANNED.names)
+            return table_of(SCANNED, [(None,) * 5 + (x,) for x in values[n >= often].view(np.int64).tolist()])
 
         for batch in slices(batches, "_text"):
             sets = list(distinct_shingles(batch.column("_text")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([class_of(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())],
-                SCANNED.names)
+            yield table_of(SCANNED, [
+                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, None) for doc_id, key, s in
+                zip(batch.column("doc_id").to_pylist(), batch.column("_key").to_pylist(), sets, strict=True)])
             held += sets
             if sum(map(len, held)) > 2_000_000:
                 yield common()
@@ -108,6 +121,34 @@ def _scan(docs: DataFrame, often: int) -> DataFrame:
     return docs.mapInArrow(scan, SCANNED)
 
 
+def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The whole sets of ``classes``, each from the text of its smallest key."""
+    wanted = bitmap_of(classes, "key")
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "_text"):
+            held = wanted.holds(batch.column("_key").to_numpy().view(_U))
+            sets = [s for s in distinct_shingles(batch.column("_text").filter(pa.array(held))) if len(s)]
+            yield table_of(SETS, [(class_of(s), s.view(np.int64)) for s in sets])
+
+    found = docs.mapInArrow(whole, SETS).join(classes.select("class"), "class", "left_semi")
+    return stored(found.dropDuplicates(["class"]), "shingle-sets")
+
+
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs of classes ``a`` and ``b`` whose sets have a similarity of 4/5 or more."""
+    possible = F.pandas_udf(lambda x, y: pd.Series([may_link(p, q) for p, q in zip(x, y, strict=True)], dtype=bool), "boolean")
+    side = lambda name, kept: classes.select(F.col("class").alias(name), F.col(kept).alias(f"of_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+    near = pairs.distinct().join(side("a", "outline"), "a").join(side("b", "outline"), "b")
+    near = near.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)").where(possible("of_a", "of_b"))
+    near = stored(near.select("a", "b"), "possible-links")
+    ends = near.select(F.col("a").alias("class")).union(near.select("b")).distinct()
+    sets = _sets(docs, stored(classes.join(ends, "class").select("class", "key"), "compared-classes"))
+    both = F.size(F.array_intersect("x", "y"))
+    return stored(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                  .where(100 * both >= 80 * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
+
+
 def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_copies``.
 
@@ -121,12 +162,14 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> Data
     ``often``: from how many documents of a task on a shingle counts as very common, which
     changes the cost but not the result.
     """
-    picked = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs[text].alias("_text"))
+    picked = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs[text].alias("_text")).withColumn(
+        "_key", F.coalesce("doc_id", F.xxhash64("_text")))
     scanned = stored(_scan(picked, often), "shingle-counts")
-    rows = scanned.where("common is null").select(F.col("row").alias("doc_id"), "n_shingles", "class")
+    rows = scanned.where("common is null")
     common = bitmap_of(scanned.where("common is not null"), "common")
     classes = stored(rows.where("class is not null").groupBy("class")
-                     .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n_copies")), "classes")
+                     .agg(F.min("doc_id").alias("smallest"), F.min("key").alias("key"), F.count("*").alias("n_copies"),
+                          F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline")), "classes")
 
     def signed(batches: Iterator[pa.RecordBatch], known: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
@@ -146,26 +189,8 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> Data
     shared = bitmap_of(met, "signature", 1 << 26)
     members = stored(picked.mapInArrow(lambda b: signed(b, shared), SIGNATURES).distinct()
                      .join(met.select("signature"), "signature", "left_semi"), "signature-members")
-    involved = bitmap_of(members.select("class").distinct(), "class")
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            sets = [s for s in distinct_shingles(batch.column("_text")) if len(s)]
-            names = np.array([class_of(s) for s in sets], np.int64)
-            kept = np.flatnonzero(involved.holds(names.view(_U)))
-            yield pa.RecordBatch.from_arrays([pa.array(names[kept]), pa.array([sets[i].view(np.int64) for i in kept], pa.list_(pa.int64()))],
-                                             SETS.names)
-
-    sets = stored(picked.mapInArrow(whole, SETS).dropDuplicates(["class"]), "shingle-sets")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-        both = F.size(F.array_intersect("x", "y"))
-        return (pairs.distinct().join(left, "a").join(right, "b")
-                .where(100 * both >= 80 * (F.size("x") + F.size("y") - both)).select("a", "b"))
-
-    linked = stored(links(met.select("a", "b")), "first-links")
+    linked = _links(picked, classes, met.select("a", "b"))
     joined = components(linked)
     placed = members.join(joined, members["class"] == joined["node"], "left").select(
         "signature", "class", F.coalesce("component", "class").alias("component"))
@@ -176,7 +201,7 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> Data
     outer = apart.where("component <> main").select("signature", F.col("class").alias("a"), F.col("component").alias("of_a"))
     pairs = outer.join(apart, "signature").where("of_a <> component and (component = main or a < class)").select(
         F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
-    joined = components(linked.union(links(pairs)))
+    joined = components(linked.union(_links(picked, classes, pairs)))
 
     named = classes.join(joined, classes["class"] == joined["node"], "left").select(
         "class", "smallest", "n_copies", F.coalesce("component", "class").alias("component"))
