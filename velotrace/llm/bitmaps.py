@@ -18,7 +18,7 @@ def bitmap_of(df: DataFrame, column: str, bits: int = 1 << 24) -> Bitmap:
     bit = F.col(column).bitwiseAND(F.lit(bits - 1))
     words = (df.where(F.col(column).isNotNull())
              .groupBy(F.shiftright(bit, 6).cast("int").alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")).alias("word")).toPandas())
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")).alias("word")).toArrow())
     out = np.zeros(bits // 64, np.int64)
-    out[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64)
+    out[words["at"].to_numpy()] = words["word"].to_numpy()
     return Bitmap(out.view(np.uint64))

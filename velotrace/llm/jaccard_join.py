@@ -186,7 +186,7 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> Data
 
     met = stored(picked.mapInArrow(signed, SIGNATURES).groupBy("signature")
                  .agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b"), "shared-signatures")
-    shared = bitmap_of(met, "signature", 1 << 26)
+    shared = bitmap_of(met, "signature", 1 << 25)
     members = stored(picked.mapInArrow(lambda b: signed(b, shared), SIGNATURES).distinct()
                      .join(met.select("signature"), "signature", "left_semi"), "signature-members")
 

@@ -79,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, text: str = "
     repeated = stored(source.mapInArrow(runs, RUNS).groupBy("run")
                       .agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
                       .where("_first < _last").select("run", "_first"), "repeated-runs")
-    known = bitmap_of(repeated, "run", 1 << 26)
+    known = bitmap_of(repeated, "run", 1 << 25)
     later = (source.mapInArrow(lambda b: runs(b, known), RUNS).distinct().join(repeated, "run")
              .where("_key > _first").groupBy("_key").agg(F.collect_list("run").alias("_runs")))
 
