@@ -40,7 +40,7 @@ def corpus():
 def test_components_equal_all_pairs(spark):
     texts = corpus()
     expected = brute_force(texts)
-    for often in (4, 10_000):
+    for often in (8, 10_000):
         rows = link_documents(documents(spark, texts).repartition(5), often=often).collect()
         assert len(rows) == len(texts)
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == dict(enumerate(expected))

@@ -6,17 +6,18 @@ segments in which they hold exactly the same shingles: the hash of a segment's s
 signature on which they meet. Numbers of segments depend on the size, by band; a set also
 writes signatures for the band of the smallest sets it may link with.
 
-Which segments a set uses follows their cost. Empty subsets, and subsets of only very common
-shingles, would meet too many others; a set passes them over and goes on to later segments, until
-it has one signature more than the differences allowed. Both sets of a pair judge a shared subset
-alike, so they still meet. A set that runs out of segments writes all of its subsets.
+Which segments a set uses follows their cost. Very common shingles would make too many sets
+meet, so at first only the others, the rare ones, are dealt. A set writes one signature more
+than the differences allowed, from its first segments with a rare shingle. A set with too few
+of those writes all it has, and each rare shingle by itself; and where two such sets could be
+alike without sharing a rare shingle, they meet on segments of their common ones.
 Bands that allow one difference only use a single segment with its one-deletion neighbourhood:
 the whole set, and the set without each one of its shingles.
 
-Documents with the same set form a class. Each signature first links two of its classes; the rest
-are compared only where a signature's classes aren't connected yet. So large groups
-of near copies take about as many comparisons as they have members, and no link that could join
-two components is left out. A pair is first judged by its outlines, the numbers of
+Documents with the same set form a class. The classes that share a signature are first compared
+with two of them, then, if they aren't all connected, with random ones of the largest part, and
+only what is still apart then is compared in full. So large groups of near copies take few
+comparisons for each member, and no link that could join two components is left out. A pair is first judged by its outlines, the numbers of
 shingles by a few bits of their hashes: what those have in common bounds what the sets have. The
 pairs that remain are compared on their whole sets.
 """
@@ -39,8 +40,8 @@ from velotrace.llm.storage import stored
 
 _U = np.uint64
 _TINY = 7  # the largest set for which a partner may differ in one shingle only
-SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, common long")
-SIGNATURES = schema_of("signature long, class long")
+SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, common long, n_docs long")
+SIGNATURES = schema_of("signature long, class long, pairs boolean")
 SETS = schema_of("class long, shingles array<long>")
 
 
@@ -68,36 +69,51 @@ def band_of(size: int) -> int:
     return max(0, ((size - 1) // _TINY).bit_length())
 
 
-def signatures(shingles: np.ndarray, common: Bitmap) -> np.ndarray:
-    """The signatures of one set, sorted distinct hashes; sets that may link share one at least."""
-    n, found = len(shingles), []
+def _subsets(shingles: np.ndarray, segments: int, name: int) -> np.ndarray:
+    """A hash of what falls into each segment, without the empty ones, in order of the segments."""
+    segment = shingles % _U(segments)
+    order = np.argsort(segment, kind="stable")
+    segment = segment[order]
+    first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1])[: len(segment)])
+    return mix(np.add.reduceat(mix(shingles[order]), first) + mix(segment[first] + _U(name << 40))) if len(first) else shingles
+
+
+def signatures(shingles: np.ndarray, common: Bitmap) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of one set, sorted distinct hashes; sets that may link share one at least.
+
+    The second array tells for each signature whether this set may link on it with any other;
+    if not, then only with sets that may.
+    """
+    n, found, free = len(shingles), [shingles[:0]], [np.zeros(0, bool)]
+
+    def add(values: np.ndarray, any_other: bool = True) -> None:
+        found.append(values)
+        free.append(np.full(len(values), any_other))
+
     for band in {band_of(n), band_of(-(-4 * n // 5))} if n else ():
-        largest = _TINY << band  # of the band
         if not band:
-            total = np.add.reduce(mix(shingles))
-            whole = np.array([total], _U)
-            found.append(mix(whole if n < 4 else np.concatenate([whole, total - mix(shingles)])))
+            total = np.add.reduce(mix(shingles), keepdims=True)
+            add(mix(total if n < 4 else np.concatenate([total, total - mix(shingles)])))
             continue
+        largest = _TINY << band  # of the band
         most = (n + (5 * n // 4 if n <= largest else largest)) // 9
         segments = 24 + largest * 2 // 5
-        segment = shingles % _U(segments)
-        order = np.argsort(segment, kind="stable")
-        ordered = shingles[order]
-        segment = segment[order]
-        first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        subset = mix(np.add.reduceat(mix(ordered), first) + mix(segment[first] + _U(band << 40)))
-        rare = ~np.logical_and.reduceat(common.holds(ordered), first)
-        if np.count_nonzero(rare) > most:
-            found.append(subset[rare][: most + 1])
-        else:
-            found.append(subset)
-            if len(subset) <= most:  # perhaps only empty segments are the same in both
-                found.append(mix(np.array([band], _U)))
-    return np.concatenate(found) if found else shingles[:0]
-
-
-def _scan(docs: DataFrame, often: int) -> DataFrame:
-    """Each text's number of shingles, class and outline; besides, shingles that a task has met ``often``."""
+        often = common.holds(shingles)
+        rare = shingles[~often]
+        own = _subsets(rare, segments, band)
+        add(own[: most + 1])
+        if len(own) <= most:
+            add(mix(rare ^ _U(band)))
+            if len(rare) <= most:  # of two sets that share none, one has at most half as many as may differ
+                rest = _subsets(shingles[often], segments, band + 64)
+                add(rest, 2 * len(rare) <= most)
+                if len(rest) <= most:  # perhaps only empty segments are the same in both
+                    add(mix(np.array([band], _U)), 2 * len(rare) <= most)
+    return np.concatenate(found), np.concatenate(free)
+
+
+def _scan(docs: DataFrame) -> DataFrame:
+    """Each text's number of shingles, class and outline; besides, shingles that a task has met several times."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -105,12 +121,13 @@ def _scan(docs: DataFrame, often: int) -> DataFrame:
         def common() -> pa.RecordBatch:
             values, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return table_of(SCANNED, [(None,) * 5 + (x,) for x in values[n >= often].view(np.int64).tolist()])
+            several = n >= 4
+            return table_of(SCANNED, [(None,) * 5 + x for x in zip(values[several].view(np.int64).tolist(), n[several].tolist(), strict=True)])
 
         for batch in slices(batches, "_text"):
             sets = list(distinct_shingles(batch.column("_text")))
             yield table_of(SCANNED, [
-                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, None) for doc_id, key, s in
+                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, None, None) for doc_id, key, s in
                 zip(batch.column("doc_id").to_pylist(), batch.column("_key").to_pylist(), sets, strict=True)])
             held += sets
             if sum(map(len, held)) > 2_000_000:
@@ -139,7 +156,7 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs of classes ``a`` and ``b`` whose sets have a similarity of 4/5 or more."""
     possible = F.pandas_udf(lambda x, y: pd.Series([may_link(p, q) for p, q in zip(x, y, strict=True)], dtype=bool), "boolean")
     side = lambda name, kept: classes.select(F.col("class").alias(name), F.col(kept).alias(f"of_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-    near = pairs.distinct().join(side("a", "outline"), "a").join(side("b", "outline"), "b")
+    near = pairs.where("a <> b").distinct().join(side("a", "outline"), "a").join(side("b", "outline"), "b")
     near = near.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)").where(possible("of_a", "of_b"))
     near = stored(near.select("a", "b"), "possible-links")
     ends = near.select(F.col("a").alias("class")).union(near.select("b")).distinct()
@@ -149,7 +166,7 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
                   .where(100 * both >= 80 * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
 
 
-def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> DataFrame:
+def link_documents(docs: DataFrame, text: str = "text", often: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_copies``.
 
     Words are runs of characters other than white space, with A-Z in lower case; a shorter text's
@@ -159,49 +176,58 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 24) -> Data
     no shingles and links with nothing. A row without a doc_id can connect others, but
     never names a component. Repeated rows each give their own row.
 
-    ``often``: from how many documents of a task on a shingle counts as very common, which
+    ``often``: from about how many documents on a shingle counts as very common, which
     changes the cost but not the result.
     """
     picked = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs[text].alias("_text")).withColumn(
         "_key", F.coalesce("doc_id", F.xxhash64("_text")))
-    scanned = stored(_scan(picked, often), "shingle-counts")
+    scanned = stored(_scan(picked), "shingle-counts")
     rows = scanned.where("common is null")
-    common = bitmap_of(scanned.where("common is not null"), "common")
+    common = bitmap_of(scanned.where("common is not null").groupBy("common").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= often), "common")
     classes = stored(rows.where("class is not null").groupBy("class")
                      .agg(F.min("doc_id").alias("smallest"), F.min("key").alias("key"), F.count("*").alias("n_copies"),
                           F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline")), "classes")
 
     def signed(batches: Iterator[pa.RecordBatch], known: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            names, found = [], []
+            names, found, free = [], [np.zeros(0, _U)], [np.zeros(0, bool)]
             for s in distinct_shingles(batch.column("_text")):
-                own = signatures(s, common)
-                own = own if known is None else own[known.holds(own)]
+                own, any_other = signatures(s, common)
+                if known is not None:
+                    held = known.holds(own)
+                    own, any_other = own[held], any_other[held]
                 if len(own):
                     found.append(own)
-                    names.append(np.full(len(own), class_of(s)))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(names))],
-                                                 SIGNATURES.names)
+                    free.append(any_other)
+                    names += [class_of(s)] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(names, pa.int64()),
+                                              pa.array(np.concatenate(free))], SIGNATURES.names)
 
     met = stored(picked.mapInArrow(signed, SIGNATURES).groupBy("signature")
                  .agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b"), "shared-signatures")
     shared = bitmap_of(met, "signature", 1 << 25)
-    members = stored(picked.mapInArrow(lambda b: signed(b, shared), SIGNATURES).distinct()
-                     .join(met.select("signature"), "signature", "left_semi"), "signature-members")
+    members = stored(picked.mapInArrow(lambda b: signed(b, shared), SIGNATURES).distinct().join(met, "signature"), "signature-members")
 
-    linked = _links(picked, classes, met.select("a", "b"))
+    linked = _links(picked, classes, members.select("a", F.col("class").alias("b")).union(members.select("class", "b")))
     joined = components(linked)
-    placed = members.join(joined, members["class"] == joined["node"], "left").select(
-        "signature", "class", F.coalesce("component", "class").alias("component"))
-    groups = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
-    split = stored(groups.groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
-                   .where("parts > 1 and n > 2").select("signature", "main"), "split-signatures")
-    apart = stored(placed.join(split, "signature"), "split-members")
-    outer = apart.where("component <> main").select("signature", F.col("class").alias("a"), F.col("component").alias("of_a"))
-    pairs = outer.join(apart, "signature").where("of_a <> component and (component = main or a < class)").select(
-        F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
-    joined = components(linked.union(_links(picked, classes, pairs)))
+    for last in (False, True):
+        placed = members.select("signature", "class", "pairs").join(joined, members["class"] == joined["node"], "left").select(
+            "signature", "class", "pairs", F.coalesce("component", "class").alias("component"))
+        groups = placed.groupBy("signature", "component").agg(
+            F.count("*").alias("n"), F.max("pairs").alias("pairs"), F.min_by("class", F.xxhash64("signature", "class")).alias("any"))
+        split = groups.groupBy("signature").agg(
+            F.max_by(F.struct("component", "any"), "n").alias("main"), F.sum("n").alias("n"), F.max("pairs").alias("pairs"), F.count("*").alias("parts"))
+        split = split.where("parts > 1 and n > 2 and pairs").select("signature", "main.component", "main.any").toDF("signature", "main", "any")
+        apart = stored(placed.join(split, "signature"), "signatures-apart")
+        outer = apart.where("component <> main")
+        if last:
+            outer = outer.select("signature", F.col("class").alias("a"), F.col("component").alias("of_a"), F.col("pairs").alias("free"))
+            pairs = outer.join(apart, "signature").where("(free or pairs) and of_a <> component and (component = main or a < class)")
+            pairs = pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
+        else:
+            pairs = outer.select(F.col("class").alias("a"), F.col("any").alias("b"))
+        linked = linked.union(_links(picked, classes, pairs))
+        joined = components(linked)
 
     named = classes.join(joined, classes["class"] == joined["node"], "left").select(
         "class", "smallest", "n_copies", F.coalesce("component", "class").alias("component"))
