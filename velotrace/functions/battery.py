@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def battery_percent(battery: Column | str) -> Column:
     """The number before any trailing ``%`` signs, in percentage points; null if unreadable."""
     col = F.col(battery) if isinstance(battery, str) else battery
-    digits = F.regexp_replace(col, "%+$", "")
-    return F.when(digits.rlike(_NUMBER), digits.try_cast("double"))
+    digits = F.regexp_replace(col, r"%+\z", "")
+    return F.when(digits.rlike(NUMBER), digits.try_cast("double"))
 
 
 def battery_fraction(battery: Column | str) -> Column:

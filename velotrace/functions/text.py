@@ -17,3 +17,12 @@ def plain_decimal(x: Column | str) -> Column:
     chosen = F.when(F.upper(text).contains("E"), expanded).otherwise(text)
     trimmed = F.when(chosen.contains("."), F.regexp_replace(chosen, r"\.?0+$", "")).otherwise(chosen)
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+
+
+def is_json(text: Column | str) -> Column:
+    """The whole text is one well-formed JSON value; text after it, single quotes and bare NaN are not."""
+    col = F.col(text) if isinstance(text, str) else text
+    # Inside brackets, anything after the value is an error or a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(wrapped.isNotNull() & alone & F.regexp_like(col, F.lit(r"\S")), F.lit(False))

@@ -113,7 +113,7 @@ def polygon_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def id_generation_filter(spark: SparkSession, tables_dir: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     obs = load(spark, tables_dir, "observations")
-    old_generation = (F.col("provider") == provider) & F.col("bike_id").rlike("^[0-9]+$")
+    old_generation = (F.col("provider") == provider) & F.col("bike_id").rlike(r"^[0-9]+\z")
     return obs.filter(~old_generation)
 
 

@@ -20,7 +20,8 @@ FEET_PER_MINUTE_PER_MPH = 88
 
 def charged(battery_start: str = "battery_start", battery_end: str = "battery_end") -> Column:
     """The battery rose by more than ten percentage points; false when either level is unreadable."""
-    rise = battery_percent(battery_end) - battery_percent(battery_start)
+    # Levels are decimal text: rounding takes off what their binary difference adds to exactly ten.
+    rise = F.round(battery_percent(battery_end) - battery_percent(battery_start), 6)
     return F.coalesce(rise > CHARGE_RISE_POINTS, F.lit(False))
 
 

@@ -31,10 +31,17 @@ def weather_demand_model(daily_weather: DataFrame) -> DataFrame:
                 continue
             xtx = np.array(row["xtx"], dtype=float).reshape(k, k)
             xty = np.array(row["xty"], dtype=float)
-            s = np.linalg.svd(xtx, compute_uv=False)
-            if s[-1] <= RANK_TOLERANCE * s[0]:
+            # Centred and scaled, so that units of measure don't decide what counts as collinear.
+            mean = xtx[0, 1:] / n
+            cov = xtx[1:, 1:] - n * np.outer(mean, mean)
+            spread = np.sqrt(np.maximum(np.diag(cov), 0))
+            if (spread <= RANK_TOLERANCE * np.sqrt(np.diag(xtx)[1:])).any():
                 continue
-            beta = np.linalg.solve(xtx, xty)
+            scaled = cov / np.outer(spread, spread)
+            if np.linalg.svd(scaled, compute_uv=False)[-1] <= RANK_TOLERANCE:
+                continue
+            slopes = np.linalg.solve(scaled, (xty[1:] - mean * xty[0]) / spread) / spread
+            beta = [xty[0] / n - mean @ slopes, *slopes]
             out.extend({"provider": row["provider"], "term": t, "coefficient": float(b)} for t, b in zip(TERMS, beta))
             out.append({"provider": row["provider"], "term": "n_days", "coefficient": float(n)})
         return pd.DataFrame(out, columns=["provider", "term", "coefficient"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Battery text accepted as valid: one to three digits and a percent sign, at most 100.
-_BATTERY_OK = r"^[0-9]{1,3}%$"
+_BATTERY_OK = r"^[0-9]{1,3}%\z"
 
 
 def failure_reason() -> F.Column:

@@ -144,10 +144,10 @@ class ZoneLayer:
 
     def _with_cell(self, df: DataFrame, x: str, y: str) -> DataFrame:
         def index(v: str, origin: float, step: float, n: int) -> F.Column:
-            i = F.floor((F.col(v) - F.lit(origin)) / F.lit(step)).cast("int")
+            # Far-off coordinates, infinity and NaN are sorted out before the cast, which they overflow.
+            i = (F.col(v) - F.lit(origin)) / F.lit(step)
             # A point on the far edge of the layer belongs to the last cell.
-            i = F.when(i == n, F.lit(n - 1)).otherwise(i)
-            return F.when((i >= 0) & (i < n), i)
+            return F.when((i >= 0) & (i < n + 1), F.least(F.floor(i).cast("int"), F.lit(n - 1)))
 
         cell = index(y, self.y0, self.dy, self.ny) * F.lit(self.nx) + index(x, self.x0, self.dx, self.nx)
         return df.withColumn("_cell", cell).join(F.broadcast(self.cell_table), "_cell", "left")

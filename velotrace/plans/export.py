@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -31,7 +33,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def csv_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Data lines written per provider folder (quoted line breaks stay inside their record)."""
-    back = spark.read.options(header="true", multiLine="true", escape='"', inferSchema="false").csv(path)
+    # A declared schema, as an empty table leaves no file to take one from.
+    back = spark.read.schema("first string, provider string").options(header="true", multiLine="true", escape='"').csv(path)
     return back.groupBy("provider").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -58,7 +61,7 @@ def write_geojson(features: DataFrame, path: str) -> None:
 
 
 def geojson_feature_counts(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.text(path)
+    back = spark.read.schema("value string, provider string").text(path)
     is_line = F.get_json_object("value", "$.geometry.type") == "LineString"
     return back.groupBy("provider").agg(F.count_if(is_line).alias("features"))
 

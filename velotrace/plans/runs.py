@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ REPORTS = TABULAR_REPORTS + ("straight_lines",)
 CSV_OUTPUTS = ("clean_trips",) + TABULAR_REPORTS
 STABLE_TRIP_KEY = ("provider", "bike_id", "timestamp_start")
 
+_log = logging.getLogger(__name__)
+
 
 def build_reports(clean: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
     """The four tabular reports from one clean-trips table."""
@@ -193,12 +196,23 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
     return spark.read.parquet(table_path)
 
 
+def _stored_trips(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored trips table, or None before its first rows."""
+    try:
+        return spark.read.parquet(table_path)
+    except Exception as err:
+        if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+
+
 def _drop_partitions(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
     """Delete partition folders of a table this module writes whose rows all vanished."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for row in parts.toLocalIterator():
-        p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/provider={row['provider']}/date={row['date']}")
+        provider = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(row["provider"])
+        p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/provider={provider}/date={row['date']}")
         p.getFileSystem(conf).delete(p, True)
 
 
@@ -228,10 +242,16 @@ def rebuild_trip_partitions(spark: SparkSession, table_path: str, job: TripJob,
     sub = TripJob(trips_for_dates(job.observations, d1, d2), job.polygons, job.responses)
     rows = sub.clean.filter(F.to_date("timestamp_start").between(F.lit(d1), F.lit(d2)))
     rows = _trip_partitioned(rows.drop("trip_id")).checkpoint(eager=True)
+    in_range = F.col("date").between(F.lit(d1), F.lit(d2))
+    emptied = None
+    if (old := _stored_trips(spark, table_path)) is not None:
+        emptied = old.filter(in_range).select("provider", "date").distinct().join(
+            rows.select("provider", "date").distinct(), ["provider", "date"], "left_anti").checkpoint(eager=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "date").parquet(table_path))
-    stored = spark.read.parquet(table_path)
-    return stored.filter(F.col("date").between(F.lit(d1), F.lit(d2))).drop("date")
+    if emptied is not None:  # days whose trips are all gone
+        _drop_partitions(spark, table_path, emptied)
+    return spark.read.schema(rows.schema).parquet(table_path).filter(in_range).drop("date")
 
 
 # -- provider runs ------------------------------------------------------------------------------
@@ -259,7 +279,7 @@ def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: s
     archive_rows(rows).write.mode("append").partitionBy("provider", "date").parquet(rows_path)
     rejected.write.mode("append").parquet(f"{archive_path}/rejected")
     parsed.select("file_name").write.mode("append").parquet(ledger_path)
-    archived = spark.read.parquet(rows_path).select(*feeds.OBSERVATION_COLUMNS)
+    archived = spark.read.schema(archive_rows(rows).schema).parquet(rows_path).select(*feeds.OBSERVATION_COLUMNS)
     return archived, spark.read.parquet(f"{archive_path}/rejected")
 
 
@@ -307,12 +327,13 @@ def all_providers_run(spark: SparkSession, observations: DataFrame, feed_files:
     the others; a provider that still fails is reported with output ``failed``.
     """
     providers = [r[0] for r in observations.select("provider").union(feed_files.select("provider"))
-                 .distinct().orderBy("provider").limit(10_000).collect()]
+                 .distinct().orderBy("provider").collect()]
     try:
         result = provider_outputs(spark, observations, feed_files, polygons, responses, weather, out_dir)
         got = {(r["provider"], r["output"]): r["rows"] for r in result.collect()}
         failed: list[str] = []
     except Exception:
+        _log.exception("the joint run failed; running providers one by one")
         got, failed = {}, []
         for p in providers:
             try:
@@ -321,6 +342,7 @@ def all_providers_run(spark: SparkSession, observations: DataFrame, feed_files:
                                        responses, weather, f"{out_dir}/by_provider/{p}")
                 got.update({(r["provider"], r["output"]): r["rows"] for r in res.collect()})
             except Exception:
+                _log.exception("the run of provider %s failed", p)
                 failed.append(p)
     rows = [(p, o, int(got.get((p, o), 0))) for p in providers if p not in failed for o in OUTPUTS]
     rows += [(p, "failed", 0) for p in failed]

@@ -47,7 +47,7 @@ OBSERVATION = T.StructType([
 ROUTE_SUMMARY = T.StructType([
     T.StructField("paths", T.ArrayType(T.StructType([
         T.StructField("distance", T.DoubleType()),
-        T.StructField("time", T.LongType()),
+        T.StructField("time", T.DoubleType()),
     ]))),
 ])
 

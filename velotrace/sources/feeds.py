@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrace import schemas
+from velotrace.functions.text import is_json
 from velotrace.functions.time import epoch_to_ntz
 
 # Poll times at or above this value are milliseconds.
@@ -76,11 +77,7 @@ def parse_snapshots(feed_files: DataFrame) -> DataFrame:
     """
     j = F.from_json("body", schemas.SNAPSHOT, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = json_files(feed_files).withColumn("_j", j)
-    # A corrupt-record value means malformed text or a field of another type; only
-    # then is the text re-checked for being well-formed JSON.
-    valid = F.when(F.col("_j").isNull(), F.lit(False)).when(
-        F.col("_j._corrupt_record").isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys("body").isNotNull())
+    valid = is_json("body")
     time_raw = F.coalesce(F.col("_j.last_updated"), F.col("_j.lastUpdated"))
     bikes = F.col("_j.data.bikes")
     out = parsed.select(

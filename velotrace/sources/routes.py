@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrace import schemas
+from velotrace.functions.text import is_json
 
 ROUTE_KEY = ("lat_start", "lon_start", "lat_end", "lon_end", "vehicle")
 END_POINTS = ("lat_start", "lon_start", "lat_end", "lon_end")
@@ -30,12 +31,12 @@ def route_details(responses: DataFrame) -> DataFrame:
     summary = F.from_json("body", schemas.ROUTE_SUMMARY)
     first = F.get(summary["paths"], 0)
     usable = (
-        responses.filter((F.col("format") == "json") & (F.col("status") == 200))
+        responses.filter((F.col("format") == "json") & (F.col("status") == 200) & is_json("body"))
         .select(*ROUTE_KEY, "received_at", "request_id", first.alias("p"))
         .filter(F.col("p.distance").isNotNull() & F.col("p.time").isNotNull())
     )
     latest = _latest(usable, "p")
-    return latest.select(*ROUTE_KEY, F.col("p.distance").alias("distance_m"), F.col("p.time").alias("time_ms"))
+    return latest.select(*ROUTE_KEY, F.col("p.distance").alias("distance_m"), F.col("p.time").cast("bigint").alias("time_ms"))
 
 
 def route_tracks(responses: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def route_track_points(tracks: DataFrame) -> DataFrame:
     """One row per track point, in document order: ``pos, lat, lon, time`` (UTC, no zone)."""
     exploded = tracks.select(*ROUTE_KEY, F.posexplode("points").alias("pos", "p"))
     t = F.regexp_replace(F.col("p.time"), "Z$", "")
-    time = F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-                      F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))).cast("timestamp_ntz")
+    # Read without a zone: the session's own zone has hours that don't exist.
+    time = F.when(t.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?\z"), t.try_cast("timestamp_ntz"))
     return exploded.select(*ROUTE_KEY, F.col("pos").cast("int"), F.col("p._lat").alias("lat"),
                            F.col("p._lon").alias("lon"), time.alias("time"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrace.functions.battery import NUMBER
+
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV export with its header; column names are lower-cased and ``DATE`` becomes ``obs_date``."""
@@ -15,7 +17,8 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _measure(text: Column) -> Column:
-    return F.when(F.trim(text) != "", text.try_cast("double"))
+    number = F.trim(text)
+    return F.when(number.rlike(NUMBER), number.try_cast("double"))
 
 
 def weather_scan(weather: DataFrame) -> DataFrame:

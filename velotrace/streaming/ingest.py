@@ -19,7 +19,9 @@ from velotrace.sources import feeds
 def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of feed files landing under ``landing_dir/<provider>/<kind>/`` (oldest first)."""
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json"))
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+              # A sync may keep old modification times; no file is too old to be taken.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(landing_dir).select(

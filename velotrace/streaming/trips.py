@@ -38,7 +38,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        # A table written without rows has no file to take a schema from.
+        if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
