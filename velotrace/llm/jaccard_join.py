@@ -17,9 +17,11 @@ the whole set, and the set without each one of its shingles.
 Documents with the same set form a class. The classes that share a signature are first compared
 with two of them, then, if they aren't all connected, with random ones of the largest part, and
 only what is still apart then is compared in full. So large groups of near copies take few
-comparisons for each member, and no link that could join two components is left out. A pair is first judged by its outlines, the numbers of
-shingles by a few bits of their hashes: what those have in common bounds what the sets have. The
-pairs that remain are compared on their whole sets.
+comparisons for each member, and no link that could join two components is left out. In that last
+comparison, sets that share many signatures meet on one of them, and parities rule out most pairs
+as they meet: where a bit differs, the sets differ in a shingle. Any pair is then judged by its
+outlines, the numbers of shingles by a few bits of their hashes: what those have in common bounds
+what the sets have. The pairs that remain are compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ from velotrace.llm.storage import stored
 
 _U = np.uint64
 _TINY = 7  # the largest set for which a partner may differ in one shingle only
-SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, common long, n_docs long")
+SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, parity array<long>, common long, n_docs long")
 SIGNATURES = schema_of("signature long, class long, pairs boolean")
 SETS = schema_of("class long, shingles array<long>")
 
@@ -57,6 +59,12 @@ def outline_of(shingles: np.ndarray) -> bytes:
     return np.bincount((shingles & _U(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
 
 
+def parity_of(shingles: np.ndarray) -> np.ndarray:
+    """For each value of nine bits, whether an odd number of shingles has it, as eight 64-bit words."""
+    odd = np.bincount((shingles >> _U(40) & _U(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def may_link(a: bytes, b: bytes) -> bool:
     """Whether two sets with these outlines can have a similarity of 4/5 or more."""
     x, y = sorted((np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")), key=len)
@@ -122,12 +130,12 @@ def _scan(docs: DataFrame) -> DataFrame:
             values, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
             several = n >= 4
-            return table_of(SCANNED, [(None,) * 5 + x for x in zip(values[several].view(np.int64).tolist(), n[several].tolist(), strict=True)])
+            return table_of(SCANNED, [(None,) * 6 + x for x in zip(values[several].view(np.int64).tolist(), n[several].tolist(), strict=True)])
 
         for batch in slices(batches, "_text"):
             sets = list(distinct_shingles(batch.column("_text")))
             yield table_of(SCANNED, [
-                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, None, None) for doc_id, key, s in
+                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, parity_of(s) if len(s) else None, None, None) for doc_id, key, s in
                 zip(batch.column("doc_id").to_pylist(), batch.column("_key").to_pylist(), sets, strict=True)])
             held += sets
             if sum(map(len, held)) > 2_000_000:
@@ -166,6 +174,26 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
                   .where(100 * both >= 80 * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
 
 
+def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of classes from different components that may link, by shared signature.
+
+    A class is at home on the largest signature on which it may link with any other. Classes with
+    the same home meet there only, so near copies don't come up again for each signature they share.
+    """
+    homes = members.where("pairs").groupBy("class").agg(F.max(F.struct("n", "signature"))["signature"].alias("home"))
+    known = members.join(classes.select("class", "n_shingles", "parity"), "class").join(homes, "class", "left").select(
+        "signature", "class", "component", "main", "pairs", "home", "n_shingles", "parity")
+    known = stored(known, "apart-members")
+    x, y = known.where("component <> main").alias("x"), known.alias("y")
+    differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(8))
+    return x.join(y, F.expr(f"""
+        x.signature = y.signature and x.component <> y.component and (y.component = y.main or x.class < y.class)
+        and (x.pairs or y.pairs) and coalesce(x.home <> y.home or x.home = x.signature, true)
+        and 5 * least(x.n_shingles, y.n_shingles) >= 4 * greatest(x.n_shingles, y.n_shingles)
+        and 9 * ({differ}) <= x.n_shingles + y.n_shingles""")).select(
+            F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
+
+
 def link_documents(docs: DataFrame, text: str = "text", often: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_copies``.
 
@@ -186,7 +214,7 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 50) -> Data
     common = bitmap_of(scanned.where("common is not null").groupBy("common").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= often), "common")
     classes = stored(rows.where("class is not null").groupBy("class")
                      .agg(F.min("doc_id").alias("smallest"), F.min("key").alias("key"), F.count("*").alias("n_copies"),
-                          F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline")), "classes")
+                          F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline"), F.min("parity").alias("parity")), "classes")
 
     def signed(batches: Iterator[pa.RecordBatch], known: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
@@ -217,15 +245,9 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 50) -> Data
             F.count("*").alias("n"), F.max("pairs").alias("pairs"), F.min_by("class", F.xxhash64("signature", "class")).alias("any"))
         split = groups.groupBy("signature").agg(
             F.max_by(F.struct("component", "any"), "n").alias("main"), F.sum("n").alias("n"), F.max("pairs").alias("pairs"), F.count("*").alias("parts"))
-        split = split.where("parts > 1 and n > 2 and pairs").select("signature", "main.component", "main.any").toDF("signature", "main", "any")
+        split = split.where("parts > 1 and n > 2 and pairs").select("signature", "main.component", "main.any", "n").toDF("signature", "main", "any", "n")
         apart = stored(placed.join(split, "signature"), "signatures-apart")
-        outer = apart.where("component <> main")
-        if last:
-            outer = outer.select("signature", F.col("class").alias("a"), F.col("component").alias("of_a"), F.col("pairs").alias("free"))
-            pairs = outer.join(apart, "signature").where("(free or pairs) and of_a <> component and (component = main or a < class)")
-            pairs = pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
-        else:
-            pairs = outer.select(F.col("class").alias("a"), F.col("any").alias("b"))
+        pairs = _apart(apart, classes) if last else apart.where("component <> main").select(F.col("class").alias("a"), F.col("any").alias("b"))
         linked = linked.union(_links(picked, classes, pairs))
         joined = components(linked)
 
