@@ -183,16 +183,12 @@ def service_area_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _job(spark, tables_dir)
-    df = job.neighborhoods.label(job.in_area, "lon_start", "lat_start", "neighborhood_start")
-    df = job.neighborhoods.label(df, "lon_end", "lat_end", "neighborhood_end")
-    return df.select("provider", "trip_id", "neighborhood_start", "neighborhood_end")
+    return job.between(job.neighborhoods, "neighborhood").select("provider", "trip_id", "neighborhood_start", "neighborhood_end")
 
 
 def join_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _job(spark, tables_dir)
-    df = job.wards.label(job.in_area, "lon_start", "lat_start", "ward_start")
-    df = job.wards.label(df, "lon_end", "lat_end", "ward_end")
-    return df.select("provider", "trip_id", "ward_start", "ward_end")
+    return job.between(job.wards, "ward").select("provider", "trip_id", "ward_start", "ward_end")
 
 
 def charge_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,45 +273,49 @@ def straight_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def bike_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bike_trip_counts(_job(spark, tables_dir).clean)
+    return reports.bike_trip_counts(_job(spark, tables_dir).timed)
 
 
 def bike_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bike_activity_span(_job(spark, tables_dir).clean)
+    return reports.bike_activity_span(_job(spark, tables_dir).timed)
 
 
 def bike_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Also written as CSV with a header, one folder per provider."""
-    return _csv_report(reports.bike_details(_job(spark, tables_dir).clean), out_dir, "bike_details")
+    return _csv_report(reports.bike_details(_job(spark, tables_dir).timed), out_dir, "bike_details")
 
 
 def daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_trips(_job(spark, tables_dir).clean)
+    return reports.daily_trips(_job(spark, tables_dir).timed)
 
 
 def daily_trips_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Also written as CSV with a header, one folder per provider."""
     w = weather.weather_scan(load(spark, tables_dir, "weather_daily"))
-    df = reports.daily_trips_weather(reports.daily_trips(_job(spark, tables_dir).clean), w)
+    df = reports.daily_trips_weather(reports.daily_trips(_job(spark, tables_dir).timed), w)
     return _csv_report(df, out_dir, "daily_trips_weather")
 
 
 def daily_trips_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_trips_by_type(_job(spark, tables_dir).clean)
+    return reports.daily_trips_by_type(_job(spark, tables_dir).timed)
 
 
 def neighborhood_od(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Also written as CSV with a header, one folder per provider."""
-    return _csv_report(reports.origin_destination(_job(spark, tables_dir).clean, "neighborhood_start", "neighborhood_end"), out_dir, "neighborhood_od")
+    job = _job(spark, tables_dir)
+    trips = job.between(job.neighborhoods, "neighborhood")
+    return _csv_report(reports.origin_destination(trips, "neighborhood_start", "neighborhood_end"), out_dir, "neighborhood_od")
 
 
 def ward_od(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Also written as CSV with a header, one folder per provider."""
-    return _csv_report(reports.origin_destination(_job(spark, tables_dir).clean, "ward_start", "ward_end"), out_dir, "ward_od")
+    job = _job(spark, tables_dir)
+    trips = job.between(job.wards, "ward")
+    return _csv_report(reports.origin_destination(trips, "ward_start", "ward_end"), out_dir, "ward_od")
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_trip_duration_quantiles(_job(spark, tables_dir).clean)
+    return reports.approx_trip_duration_quantiles(_job(spark, tables_dir).timed)
 
 
 def vehicles_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,6 +323,43 @@ def vehicles_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vehicles_by_zone(dedupe(job.observations), job.neighborhoods, "neighborhood")
 
 
+def supply_and_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where vehicles are short: trips begun against the hours that vehicles stood available."""
+    job = _job(spark, tables_dir)
+    return reports.supply_and_demand(job.deduped, job.timed, job.neighborhoods)
+
+
+def trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of trips without a stop, over all feeds, those with rotating vehicle ids included."""
+    from velotrace.operators.chains import trip_chains as chains
+    from velotrace.operators.dedupe import DEDUPED_COLUMNS
+    polls = load(spark, tables_dir, "observations").select(*DEDUPED_COLUMNS).unionByName(
+        load(spark, tables_dir, "rotating_observations").select(*DEDUPED_COLUMNS))
+    return chains(movement.infer_trips(dedupe(polls)))
+
+
+def route_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose routes pass through each square of 100 projected metres."""
+    from velotrace.operators.heatmap import route_heatmap as heatmap
+    return heatmap(_job(spark, tables_dir).route_lines)
+
+
+def local_day_report(spark: SparkSession, tables_dir: str, time_zone: str = "America/New_York", profile: str = "bike",
+                     out_dir: str | None = None) -> DataFrame:
+    """Trips and distance by the city's own calendar days, routed by ``profile``.
+
+    Written as CSV with a header per provider, beside the requests that an external router
+    still has to answer for that profile.
+    """
+    from velotrace.plans.routing import route_requests as requests
+    out = _out(spark, out_dir, "local_days")
+    job = TripJob(load(spark, tables_dir, "observations"), zones.polygon_scan(load(spark, tables_dir, "zone_features")),
+                  load(spark, tables_dir, "route_responses"), profile=profile)
+    requests(job).write.mode("overwrite").parquet(f"{out}/route_requests")
+    trips = enrich.with_geodesic(enrich.classify(job.routed))
+    return _csv_report(reports.local_day_report(trips, _weather(spark, tables_dir), time_zone), f"{out}/report", "local_days")
+
+
 # -- composed runs --------------------------------------------------------------------------------
 
 def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +412,7 @@ def validate_observations(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def weather_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from velotrace.operators.model import weather_demand_model as fit
-    daily = reports.daily_trips(_job(spark, tables_dir).clean)
+    daily = reports.daily_trips(_job(spark, tables_dir).timed)
     return fit(reports.daily_trips_weather(daily, _weather(spark, tables_dir)))
 
 
@@ -465,6 +502,5 @@ def filter_trip_type(spark: SparkSession, tables_dir: str, types: tuple[str, ...
 
 def date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean trip's UTC start date, as a date and as unpadded ``M/D/YYYY`` text (the weather file's form)."""
-    clean = _job(spark, tables_dir).clean
     day = F.to_date("timestamp_start")
-    return clean.select("provider", "trip_id", day.alias("date"), F.date_format(day, "M/d/yyyy").alias("date_text"))
+    return _job(spark, tables_dir).timed.select("provider", "trip_id", day.alias("date"), F.date_format(day, "M/d/yyyy").alias("date_text"))

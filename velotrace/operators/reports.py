@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrace.functions.time import epoch_date, epoch_hour, ntz_to_epoch
+from velotrace.functions.time import epoch_date, epoch_hour, epoch_to_ntz, ntz_to_epoch
+from velotrace.operators.enrich import FEET_PER_METRE
 
 ORDINARY = "trip"
 CHARGE = "charge"
@@ -141,3 +142,36 @@ def vehicles_by_zone(deduped: DataFrame, layer, out: str = "neighborhood") -> Da
         .groupBy("provider", epoch_hour("epoch_s").alias("hour"), out)
         .agg(F.count_distinct("bike_id").alias("vehicles"))
     )
+
+
+def supply_and_demand(deduped: DataFrame, trips: DataFrame, layer, polls_per_hour: int = 12) -> DataFrame:
+    """Per provider, UTC date and neighborhood: hours that vehicles stood available, and ordinary trips begun.
+
+    ``trips`` has in-area trips with their ``type``. A vehicle counts once for each poll that
+    lists it as neither reserved nor disabled.
+    """
+    free = deduped.filter(~F.coalesce("is_reserved", F.lit(False)) & ~F.coalesce("is_disabled", F.lit(False)))
+    begun = trips.filter(F.col("type") == ORDINARY)
+    columns = lambda df, at, lon, lat, polls: df.select(
+        "provider", epoch_date(at).alias("date"), F.col(lon).alias("lon"), F.col(lat).alias("lat"),
+        F.lit(polls).alias("polls"), F.lit(1 - polls).alias("departures"))
+    both = columns(free, "epoch_s", "lon", "lat", 1).unionByName(columns(begun, "epoch_start", "lon_start", "lat_start", 0))
+    placed = layer.label(both.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "lon", "lat", "neighborhood")
+    counts = placed.filter(F.col("neighborhood").isNotNull()).groupBy("provider", "date", "neighborhood").agg(
+        (F.sum("polls") / polls_per_hour).alias("vehicle_hours"), F.sum("departures").alias("departures"))
+    return counts.withColumn("trips_per_hour", F.try_divide(F.col("departures").cast("double"), F.col("vehicle_hours")))
+
+
+def local_day_report(trips: DataFrame, weather: DataFrame, time_zone: str) -> DataFrame:
+    """Ordinary trips and feet ridden per provider and calendar day of ``time_zone``, beside that day's weather.
+
+    ``trips`` has in-area trips with their ``type``, the router's ``distance_m`` and ``geodesic_m``; a
+    trip that the router didn't answer, or answered with 0 m, counts with its straight line.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), epoch_to_ntz("epoch_start"))
+    routed = F.coalesce(F.col("distance_m") != 0, F.lit(False))
+    days = trips.filter(F.col("type") == ORDINARY).groupBy("provider", F.to_date(local).alias("date")).agg(
+        F.count("*").alias("count"), F.count_if(routed).alias("routed"),
+        F.sum(FEET_PER_METRE * F.when(routed, F.col("distance_m")).otherwise(F.col("geodesic_m"))).alias("distance"))
+    return days.join(weather, "date").select(
+        "provider", "date", "count", "routed", "distance", "avg_wind", "precipitation", "max_temp")

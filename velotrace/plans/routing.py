@@ -32,12 +32,12 @@ def route_requests(job: TripJob) -> DataFrame:
         job.in_area.select(*END_POINTS).distinct()
         .withColumn("format", F.explode(F.array(*[F.lit(f) for f in FORMATS])))
     )
-    have_json = (job.route_details.filter(F.col("vehicle") == ROUTING_PROFILE)
+    have_json = (job.route_details.filter(F.col("vehicle") == job.profile)
                  .select(*END_POINTS).withColumn("format", F.lit("json")))
-    have_gpx = track_lines(job.route_tracks, ROUTING_PROFILE).select(*END_POINTS).withColumn("format", F.lit("gpx"))
+    have_gpx = track_lines(job.route_tracks, job.profile).select(*END_POINTS).withColumn("format", F.lit("gpx"))
     answered = have_json.unionByName(have_gpx)
     missing = candidates.join(answered, [*END_POINTS, "format"], "left_anti")
-    return missing.withColumn("url", request_url(F.col("format")))
+    return missing.withColumn("url", request_url(F.col("format"), job.profile))
 
 
 def routing_pass(job: TripJob) -> DataFrame:

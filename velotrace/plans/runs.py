@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +139,8 @@ def merge_observations(spark: SparkSession, archive_path: str, new_rows: DataFra
     incoming = archive_rows(new_rows.select(*DEDUPED_COLUMNS))
     touched = incoming.select("provider", "date").distinct()
     try:
-        stored = spark.read.parquet(archive_path)
+        days = [r.date for r in touched.select("date").distinct().collect()]  # at most one row for each calendar day
+        stored = spark.read.parquet(archive_path).filter(F.col("date").isin(days))
         stored = stored.join(touched, ["provider", "date"], "left_semi").select(*DEDUPED_COLUMNS, "date")
         combined = stored.unionByName(incoming)
     except Exception as err:  # no archive yet
@@ -260,11 +262,12 @@ def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: s
     """Ingest feed files not listed in the archive's ledger; append rows and list rejects.
 
     Returns (every observation row ingested into the archive so far, every rejected
-    file). The ledger ``_files`` records each file name handled, so a rerun reads no
-    file twice and returns the same tables.
+    file). The ledger ``_files`` records each file name handled and the run that did, so a
+    rerun reads no file twice. It is written last: the rows of a run that stopped before
+    are never returned, and the next run takes its files again.
     """
     work_dir(spark)
-    ledger_path = f"{archive_path}/_files"
+    ledger_path, run = f"{archive_path}/_files", uuid.uuid4().hex
     try:
         seen = spark.read.parquet(ledger_path)
         todo = feeds.json_files(feed_files).join(seen, "file_name", "left_anti")
@@ -275,12 +278,19 @@ def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: s
     parsed = feeds.parse_snapshots(todo).checkpoint(eager=True)
     rows = feeds.normalize_fields(feeds.snapshot_flatten(parsed)).select(*feeds.OBSERVATION_COLUMNS, "file_name")
     rejected = feeds.rejected_snapshots(parsed)
-    rows_path = f"{archive_path}/observations"
-    archive_rows(rows).write.mode("append").partitionBy("provider", "date").parquet(rows_path)
-    rejected.write.mode("append").parquet(f"{archive_path}/rejected")
-    parsed.select("file_name").write.mode("append").parquet(ledger_path)
-    archived = spark.read.schema(archive_rows(rows).schema).parquet(rows_path).select(*feeds.OBSERVATION_COLUMNS)
-    return archived, spark.read.parquet(f"{archive_path}/rejected")
+    handled = parsed.select("file_name", F.lit(run).alias("run"))
+
+    def added(df: DataFrame, name: str, *by: str) -> DataFrame:
+        df = df.withColumn("run", F.lit(run))
+        df.write.mode("append").partitionBy("run", *by).parquet(f"{archive_path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{archive_path}/{name}")
+
+    archived = added(archive_rows(rows), "observations", "provider", "date")
+    refused = added(rejected, "rejected")
+    handled.write.mode("append").parquet(ledger_path)
+    finished = spark.read.schema(handled.schema).parquet(ledger_path).select("run").distinct()
+    return (archived.join(finished, "run", "left_semi").select(*feeds.OBSERVATION_COLUMNS),
+            refused.join(finished, "run", "left_semi").select(*rejected.columns))
 
 
 def provider_outputs(spark: SparkSession, observations: DataFrame, feed_files: DataFrame, polygons: DataFrame,

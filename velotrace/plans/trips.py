@@ -45,16 +45,18 @@ class TripJob:
     """Lazily built stages of the trip job over one set of inputs.
 
     ``observations`` has the observation columns; ``polygons`` is the output of
-    ``polygon_scan``; ``responses`` holds stored router answers (may be None).
+    ``polygon_scan``; ``responses`` holds stored router answers (may be None), of which
+    those for ``profile`` (car, bike or foot) count.
     """
 
     def __init__(self, observations: DataFrame, polygons: DataFrame, responses: DataFrame | None = None,
-                 audit: bool = False):
+                 audit: bool = False, profile: str = ROUTING_PROFILE):
         self.spark = observations.sparkSession
         self.observations = observations
         self.polygons = polygons
         self.responses = responses
         self.audit = audit
+        self.profile = profile
         self.observed: dict[str, Observation] = {}
 
     def _observe(self, name: str, df: DataFrame, metric=None) -> DataFrame:
@@ -110,6 +112,16 @@ class TripJob:
         # Materialized once: the clean trips, route lines and route requests all start here.
         return self._observe("in_area", df).checkpoint(eager=True)
 
+    @cached_property
+    def timed(self) -> DataFrame:
+        """In-area trips with their class and times, for reports that need no zones or routes."""
+        return enrich.classify(self.in_area).withColumns({
+            "timestamp_start": epoch_to_ntz("epoch_start"), "timestamp_end": epoch_to_ntz("epoch_end")})
+
+    def between(self, layer: ZoneLayer, name: str) -> DataFrame:
+        """In-area trips with the zone of one layer at both ends, ``<name>_start`` and ``<name>_end``."""
+        return layer.label(layer.label(self.in_area, "lon_start", "lat_start", f"{name}_start"), "lon_end", "lat_end", f"{name}_end")
+
     def with_zones(self, df: DataFrame) -> DataFrame:
         df = self.neighborhoods.label(df, "lon_start", "lat_start", "neighborhood_start")
         df = self.neighborhoods.label(df, "lon_end", "lat_end", "neighborhood_end")
@@ -132,7 +144,7 @@ class TripJob:
 
     def with_routes(self, df: DataFrame) -> DataFrame:
         """Left-join the profile's routed ``distance_m, time_ms`` on the exact end points."""
-        details = (self.route_details.filter(F.col("vehicle") == ROUTING_PROFILE)
+        details = (self.route_details.filter(F.col("vehicle") == self.profile)
                    .select(*route_src.END_POINTS, "distance_m", "time_ms"))
         return df.join(details, list(route_src.END_POINTS), "left")
 
@@ -143,8 +155,8 @@ class TripJob:
 
     @cached_property
     def route_lines(self) -> DataFrame:
-        """``provider, trip_id, line``: the stored car track of each in-area trip, as [lon, lat] pairs."""
-        lines = route_src.track_lines(self.route_tracks, ROUTING_PROFILE)
+        """``provider, trip_id, line``: the stored track of each in-area trip, as [lon, lat] pairs."""
+        lines = route_src.track_lines(self.route_tracks, self.profile)
         return self.in_area.join(lines, list(route_src.END_POINTS)).select("provider", "trip_id", "line")
 
     # -- the clean table -----------------------------------------------------------------------
