@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)``, reads the Parquet tables it needs from
 ``tables_dir`` (``observations``, ``feed_files``, ``route_responses``,
-``zone_features``, ``weather_daily``) and returns the result as a DataFrame.
+``zone_features``, ``weather_daily``, ``rotating_observations``) and returns the result as a DataFrame.
 Jobs that write files put them in a fresh folder under the session's shared
 working folder (``spark.checkpoint.dir``).
 """
@@ -16,6 +16,7 @@ from velotrace.functions import geo
 from velotrace.functions.battery import battery_fraction as battery_fraction_col
 from velotrace.functions.time import epoch_to_ntz
 from velotrace.operators import enrich, reports
+from velotrace.operators.dedupe import DEDUPED_COLUMNS
 from velotrace.operators.dedupe import dedupe_polls as dedupe
 from velotrace.operators import movement
 from velotrace.plans.trips import CLEAN_TRIP_COLUMNS, TripJob
@@ -51,6 +52,12 @@ def _job(spark: SparkSession, tables_dir: str, audit: bool = False) -> TripJob:
                    load(spark, tables_dir, "route_responses"), audit=audit)
 
 
+def _all_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polls of stable feeds and of those that give their vehicles new ids from time to time."""
+    return load(spark, tables_dir, "observations").select(*DEDUPED_COLUMNS).unionByName(
+        load(spark, tables_dir, "rotating_observations").select(*DEDUPED_COLUMNS))
+
+
 def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "feed_files")
 
@@ -332,10 +339,7 @@ def supply_and_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of trips without a stop, over all feeds, those with rotating vehicle ids included."""
     from velotrace.operators.chains import trip_chains as chains
-    from velotrace.operators.dedupe import DEDUPED_COLUMNS
-    polls = load(spark, tables_dir, "observations").select(*DEDUPED_COLUMNS).unionByName(
-        load(spark, tables_dir, "rotating_observations").select(*DEDUPED_COLUMNS))
-    return chains(movement.infer_trips(dedupe(polls)))
+    return chains(movement.infer_trips(dedupe(_all_polls(spark, tables_dir))))
 
 
 def route_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,8 +470,9 @@ def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def id_rotation_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and new ids of the same vehicle, over all feeds, those with rotating vehicle ids included."""
     from velotrace.operators.linking import link_rotated_ids
-    return link_rotated_ids(dedupe(load(spark, tables_dir, "observations")))
+    return link_rotated_ids(dedupe(_all_polls(spark, tables_dir)))
 
 
 # -- small building blocks of the trip job, as queries of their own ----------------------------------
