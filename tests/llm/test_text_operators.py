@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose, words
 from velotrace.llm.decontamination import decontaminate, find_overlaps
 from velotrace.llm.fingerprints import add_fingerprints, edit_sensitivity, likeness
 from velotrace.llm.licenses import Template, scan_licenses
@@ -62,6 +62,27 @@ def test_repeats_within_a_text_and_odd_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_long_sentences_are_cut_wherever_they_stand(spark):
+    passage = " ".join(words(5, 60))
+    wrapped = re.sub(r"((?:\S+ ){9})", r"\1\n", passage)
+    unspaced = "".join(chr(0x4E00 + ord(c) * 37 + i * 11) for i, c in enumerate(prose(6, 20)))
+    own = [" ".join(words(40 + i, 30)) for i in range(8)]
+    texts = [f"{own[0]} {passage} {own[1]}", passage, f"{own[2]} {passage} {own[3]}", f"{own[4]} {wrapped} {own[5]}", unspaced, f"{own[6]}\n{unspaced}"]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert (rows[0], rows[4], rows[5]) == (texts[0], unspaced, own[6] + "\n")
+    for i in (1, 2, 3):
+        left = [w for w in rows[i].split() if w in set(passage.split())]
+        assert len(left) < 50
+    assert all(rows[i].startswith(own[i * 2 - 2]) and rows[i].endswith(own[i * 2 - 1]) for i in (2, 3))
+
+
+def test_every_shared_stretch_of_twice_the_run_is_cut(spark):
+    passages = [" ".join((prose(i, 90) if i % 2 else " ".join(words(i, 90))).split()[i % 30 : i % 30 + 51]) for i in range(100, 300)]
+    texts = [f"{prose(1000 + i, 17 + i % 9)[:-1]} {p} {prose(2000 + i, 21)}" for i, p in enumerate(passages * 2)]
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert all((r.text == texts[r.doc_id]) == (r.doc_id < len(passages)) for r in rows)
+
+
 def test_benchmark_text_is_found_with_changed_words(spark):
     items = [prose(100 + i, 40) for i in range(6)]
     bench = spark.createDataFrame([*enumerate(items), (7, items[0]), (8, None), (None, "x y"), (9, "")], "item_id long, text string")

@@ -56,8 +56,25 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> tuple[np.nd
 
     A word is a longest run of ``word_bytes`` within one text.
     """
+    hashes, _, _, at = word_places(texts, word_bytes)
+    return hashes, at
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where a character of a script written without spaces begins: Chinese, Japanese, Thai, Lao, Burmese or Khmer."""
+    after = np.append(data[1:], 0)
+    return (((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+            | ((data == 0xE1) & (((after >= 0x80) & (after <= 0x82)) | (after == 0x9E) | (after == 0x9F))))
+
+
+def word_places(texts: pa.Array, word_bytes: np.ndarray = SPACED,
+                split: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, with the first and the last byte of each word in ``text_buffer`` in between.
+
+    With ``split``, each character of a script written without spaces begins a word.
+    """
     data, offsets = text_buffer(texts)
-    found, starts_at = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+    found, starts_at, ends_at = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     lo = 0
     while lo < len(data):
         hi, inside = lo, np.zeros(0, bool)
@@ -75,6 +92,8 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> tuple[np.nd
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         begins[edges] = inside[edges]
+        if split and data[lo:hi].max() >= 0xE0:
+            begins |= inside & _unspaced(data[lo:hi])
         ends = inside.copy()
         ends[:-1] &= ~inside[1:] | begins[1:]
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
@@ -83,8 +102,10 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> tuple[np.nd
         np.cumsum(_LOWER[data[lo:hi]] * _powers[: hi - lo], out=sums[1:])
         found.append(mix((sums[last + 1] - sums[first]) * _inverse[first]))
         starts_at.append(first + lo)
+        ends_at.append(last + lo)
         lo = hi
-    return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), offsets)
+    starts = np.concatenate(starts_at)
+    return np.concatenate(found), starts, np.concatenate(ends_at), np.searchsorted(starts, offsets)
 
 
 def run_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

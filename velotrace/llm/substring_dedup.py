@@ -1,26 +1,30 @@
-"""Removal of passages that several documents share, by runs of consecutive sentences.
-
-From each sentence the shortest run of two or more sentences with at least ``min_words``
-words is hashed, and likewise the shortest run up to each sentence; so every sentence of a
-shared passage of twice that length lies in a run within the passage. A join of all
-runs finds those that occur more than once. Their first occurrence, in the document with the
-smallest doc_id, stays; sentences that any later one covers go.
+"""Removal of passages that several documents share, by runs of consecutive words.
+
+Texts are cut into pieces: sentences and lines, and parts of sentences of more than half of
+``min_words`` words. Where such parts begin depends only on the words nearby, so equal
+passages are cut alike wherever they stand. Runs of ``min_words`` words are hashed from each piece
+on, and up to each end of a sentence or line; so every shared passage of twice that length
+holds a run, and one of whole sentences is covered by runs. A join of all runs finds those that occur more
+than once. Their first occurrence, in the document with the smallest doc_id, stays; pieces
+that later ones cover go.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velotrace.llm.arrow import keyed, schema_of, slices, table_of
+from velotrace.llm.arrow import keyed, schema_of, slices
 from velotrace.llm.bitmaps import bitmap_of
-from velotrace.llm.hashing import run_hashes, word_hashes
+from velotrace.llm.hashing import SPACED, mix, run_hashes, text_buffer, word_places
 from velotrace.llm.storage import stored
 
 _END = re.compile(r"[.!?]\s+|\n\s*")
@@ -36,29 +40,70 @@ def sentences(text: str | None) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
-def sentence_runs(texts: list[list[str]], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All runs of texts given as sentences: text number, first sentence, end, and hash.
+def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of each ``size`` values in a row."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        x = pick(x[:-step], x[step:])
+        width += step
+    return x
+
+
+def part_starts(words: np.ndarray, sentence: np.ndarray, size: int) -> np.ndarray:
+    """The words with the smallest hash of any ``size`` words in a row of one sentence."""
+    if len(words) < size:
+        return np.zeros(0, np.int64)
+    least = np.where(sentence[: len(words) - size + 1] == sentence[size - 1 :], _sliding(np.minimum, words, size), np.uint64(0))
+    edge = np.zeros(size - 1, np.uint64)
+    return np.flatnonzero((words == _sliding(np.maximum, np.concatenate([edge, least, edge]), size)) & (words > 0))
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Runs of words in several texts: each run's text, first word and hash; and the texts' pieces.
+
+    ``pieces`` are the first words of all pieces, ``places`` the first byte of every word and ``edges`` each
+    text's first word. Words are numbered across all texts.
+    """
+
+    text: np.ndarray
+    first: np.ndarray
+    hashes: np.ndarray
+    pieces: np.ndarray
+    places: np.ndarray
+    edges: np.ndarray
+
+
+def word_runs(texts: pa.Array, min_words: int) -> Runs:
+    """All runs of ``min_words`` words that begin with a piece or end with a sentence or line.
 
-    Sentences are numbered across all texts. Words are compared in lower case.
+    Words are compared in lower case. A character of a script written without spaces counts as a word.
     """
-    words, at = word_hashes(pa.array([s for t in texts for s in t], pa.string()))
-    whole = run_hashes(words, at[:-1], at[1:])
-    edges = np.cumsum([0, *map(len, texts)])
-    text = np.repeat(np.arange(len(texts)), np.diff(edges))
-    number = np.arange(len(whole))
-    ahead = np.maximum(np.searchsorted(at, at[:-1] + min_words, "left"), number + 2)
-    back = np.minimum(np.searchsorted(at, at[1:] - min_words, "right") - 1, number - 1)
-    fits, also = ahead <= edges[text + 1], back >= edges[text]
-    runs = np.unique(np.stack([np.concatenate([number[fits], back[also]]),
-                               np.concatenate([ahead[fits], number[also] + 1])]), axis=1)
-    first, last = runs.astype(np.int64)
-    return text[first], first, last, run_hashes(whole, first, last)
+    parts = [sentences(x) for x in texts.to_pylist()]
+    lines = pa.array([s for t in parts for s in t], pa.large_string())
+    words, places, ends, at = word_places(lines, SPACED, split=True)
+    edges = at[np.cumsum([0, *map(len, parts)])]
+    stops = np.isin(text_buffer(lines)[0][ends], list(b".!?"))
+    begins = np.zeros(len(words) + 1, np.int64)
+    begins[1:] = stops
+    begins[edges] = 1
+    inner = part_starts(words, np.cumsum(begins)[:-1], min_words // 2 + 1)
+    pieces = np.unique(np.concatenate([at, inner]))
+    text = lambda word: np.searchsorted(edges, word, "right") - 1
+    ahead = pieces[pieces < len(words)]
+    ahead = ahead[ahead + min_words <= edges[text(ahead) + 1]]
+    back = np.unique(at[1:]) - min_words
+    back = back[back >= 0]
+    back = back[back >= edges[text(back + min_words - 1)]]
+    first = np.unique(np.concatenate([ahead, back]))
+    return Runs(text(first), first, run_hashes(words, first, first + min_words), pieces, places, edges)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25, text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages cut out of ``text``.
 
-    Adds ``n_removed``, the number of sentences cut. A null text stays null; a text of which
+    Adds ``n_removed``, the number of pieces cut: sentences, lines and parts of long ones. A null text stays null; a text of which
     nothing is left becomes empty. Within one document, too, only the first occurrence of a
     run stays. Rows that share a doc_id count as one document; a row without one goes by its
     text, and so do its copies. An empty table stays empty.
@@ -69,8 +114,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, text: str = "
 
     def runs(batches: Iterator[pa.RecordBatch], known=None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            at, _, _, found = sentence_runs([sentences(x.as_py()) for x in batch.column("_text")], min_words)
-            keys = batch.column("_key").to_numpy()[at]
+            here = word_runs(batch.column("_text"), min_words)
+            found, keys = here.hashes, batch.column("_key").to_numpy()[here.text]
             if known is not None:
                 held = known.holds(found)
                 found, keys = found[held], keys[held]
@@ -88,22 +133,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, text: str = "
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            parts = [sentences(x.as_py()) for x in batch.column(text)]
-            at, first, last, found = sentence_runs(parts, min_words)
-            edges = np.cumsum([0, *map(len, parts)])
-            gone = np.zeros(edges[-1] + 1, np.int64)
-            later = {(i, r) for i, x in enumerate(batch.column("_runs").to_pylist()) for r in x or ()}
-            seen: set[tuple[int, int]] = set()
-            for where in zip(at.tolist(), found.view(np.int64).tolist(), first.tolist(), last.tolist(), strict=True):
-                if where[:2] in later or where[:2] in seen:
-                    gone[where[2]] += 1
-                    gone[where[3]] -= 1
-                seen.add(where[:2])
-            gone = np.cumsum(gone)[:-1] > 0
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[edges])
             old = batch.column(text)
-            new = [old[i].as_py() if not n else "".join(s for s, g in zip(parts[i], gone[edges[i]:], strict=False) if not g)
-                   for i, n in enumerate(removed)]
+            here = word_runs(old, min_words)
+            listed = batch.column("_runs")
+            own = lambda row, run: mix(run ^ mix(row.astype(np.uint64)))
+            runs = own(here.text, here.hashes)
+            _, before, same = np.unique(runs, return_index=True, return_inverse=True)
+            later = np.isin(runs, own(pc.list_parent_indices(listed).to_numpy(), pc.list_flatten(listed).to_numpy().view(np.uint64)))
+            later |= here.first >= here.first[before][same] + min_words
+            covered = np.zeros(len(here.places) + 1, np.int64)
+            np.add.at(covered, here.first[later], 1)
+            np.add.at(covered, here.first[later] + min_words, -1)
+            left = np.concatenate([[0], np.cumsum(np.cumsum(covered)[:-1] == 0)])
+            gone = left[here.pieces[1:]] == left[here.pieces[:-1]]
+            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[np.searchsorted(here.pieces, here.edges)])
+            data, offsets = text_buffer(old)
+            new = old.to_pylist()
+            for i in np.flatnonzero(removed):
+                a, b = np.searchsorted(here.pieces, here.edges[i : i + 2])
+                starts = [offsets[i], *here.places[here.pieces[a + 1 : b]], offsets[i + 1]]
+                new[i] = b"".join(data[x:y].tobytes() for x, y, g in zip(starts[:-1], starts[1:], gone[a:b], strict=True) if not g).decode()
             values = batch.select(columns).columns
             values[place] = pa.array(new, old.type)
             yield pa.RecordBatch.from_arrays([*values, pa.array(removed)], [*columns, "n_removed"])
