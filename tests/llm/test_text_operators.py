@@ -1,11 +1,14 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose, words
+from velotrace.llm import decontamination
 from velotrace.llm.decontamination import decontaminate, find_overlaps
 from velotrace.llm.fingerprints import add_fingerprints, edit_sensitivity, likeness
+from velotrace.llm.hashing import Bitmap
 from velotrace.llm.licenses import Template, scan_licenses
 from velotrace.llm.substring_dedup import remove_repeated_passages, sentences
 
@@ -99,6 +102,16 @@ def test_benchmark_text_is_found_with_changed_words(spark):
     assert find_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_chance_hits_displace_no_overlap(spark, monkeypatch):
+    """With a bitmap that lets every place pass, lone overlaps with two changed words are still found."""
+    monkeypatch.setattr(decontamination, "bitmap_of", lambda *_: Bitmap(np.full(1, 2**64 - 1, np.uint64)))
+    items = [words(100 + i, 13) for i in range(40)]
+    texts = [" ".join([*words(300 + i, 20 + i % 7), *x[:3], "changed", *x[4:12], "changed", *words(400 + i, 30)]) for i, x in enumerate(items)]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = find_overlaps(documents(spark, texts), bench).collect()
+    assert {(r["_key"], r.item_id, r.agreeing) for r in found} == {(i, i, 11) for i in range(40)}
+
+
 def similarity(a, b):
     a, b = ({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in ((a or "").lower().split(), (b or "").lower().split()))
     return len(a & b) / len(a | b)

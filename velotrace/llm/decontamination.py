@@ -2,7 +2,8 @@
 
 Seeds are hashes of nine words of which a fixed mask leaves some out, so a changed word
 under a gap of the mask doesn't matter. Seeds of documents and benchmark meet in a
-join; around each hit the words of both sides are compared one by one. An overlap counts
+join; around the hits the words of both sides are compared one by one. Of hits in a row with
+the same alignment some are enough, as their surroundings overlap. An overlap counts
 if some ``WINDOW`` words in a row around the seed agree in at least ``AGREE`` places.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrace.llm.arrow import keyed, schema_of, slices
@@ -24,8 +25,10 @@ from velotrace.llm.storage import stored
 MASKS = ("110110101", "101011011", "111001110")
 SPAN = len(MASKS[0])
 WINDOW, AGREE = 13, 11
+_AT_ONCE = 10_000
 _U = np.uint64
-SEEDS = schema_of("_key long, seed long, place long, around binary")
+SEEDS = schema_of("_key long, seed long, place long")
+AROUND = schema_of("_key long, place long, around binary")
 
 
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -36,45 +39,56 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total + _U(int(mask, 2)))
 
 
-def _ends_and_every(places: np.ndarray, step: int) -> np.ndarray:
-    """Of places in a row both ends and every ``step``-th; any ``step`` + 1 in a row keep one."""
-    starts = np.flatnonzero(np.diff(places, prepend=-9) > 1)
-    run = np.repeat(starts, np.diff(np.append(starts, len(places))))
-    last = np.append(np.diff(places) > 1, True)[: len(places)]
-    return places[((np.arange(len(places)) - run) % step == 0) | last]
+def seed_rows(source: DataFrame, known: Bitmap | None = None) -> DataFrame:
+    """Seeds of keyed texts and their places; only those that ``known`` may hold."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "_text"):
+            words, at = word_hashes(batch.column("_text"), ALNUM)
+            keys = batch.column("_key").to_numpy()
+            for found in (seeds(words, m) for m in MASKS):
+                place = np.arange(len(found)) if known is None else np.flatnonzero(known.holds(found))
+                text = np.searchsorted(at, place, "right") - 1
+                inside = place + SPAN <= at[text + 1]
+                place, text = place[inside], text[inside]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[text]), pa.array(found[place].view(np.int64)),
+                                                  pa.array(place - at[text])], SEEDS.names)
 
-def seed_rows(source: DataFrame, known: Bitmap | None, own: int) -> DataFrame:
-    """Seeds of keyed texts with the words around them; only those that ``known`` may hold.
+    return source.mapInArrow(find, SEEDS)
+
+
+def words_around(source: DataFrame, own: int) -> DataFrame:
+    """The words around each of the ``_places`` of keyed texts.
 
     ``own`` marks words beyond a text's ends; it differs by side, so that they never agree.
     """
-    reach = WINDOW - 1
+    near = np.arange(1 - WINDOW, SPAN + WINDOW - 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             words, at = word_hashes(batch.column("_text"), ALNUM)
-            found = [seeds(words, m) for m in MASKS]
-            inside = np.zeros(len(found[0]), bool)
-            for a, b in zip(at[:-1], at[1:], strict=True):
-                inside[a : max(a, b - SPAN + 1)] = True
-            hits = [inside if known is None else inside & known.holds(x) for x in found]
-            some = np.flatnonzero(np.logical_or.reduce(hits))
-            if known is not None:
-                kept = np.zeros(len(inside), bool)
-                kept[_ends_and_every(some, WINDOW - SPAN)] = True
-                hits = [h & kept for h in hits]
-            place = np.concatenate([np.flatnonzero(h) for h in hits])
-            seed = np.concatenate([x[h] for x, h in zip(found, hits, strict=True)])
-            text = np.searchsorted(at, place, "right") - 1
-            near = place[:, None] + np.arange(-reach, SPAN + reach)
-            outside = (near < at[text][:, None]) | (near >= at[text + 1][:, None])
-            around = np.where(outside, _U(own), words[np.clip(near, 0, max(0, len(words) - 1))] if len(words) else _U(own))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("_key").to_numpy()[text]), pa.array(seed.view(np.int64)),
-                 pa.array(place - at[text]), pa.array([x.tobytes() for x in around], pa.binary())], SEEDS.names)
+            for key, places, a, b in zip(batch.column("_key"), batch.column("_places"), at[:-1], at[1:], strict=True):
+                places = places.values.to_numpy()
+                for some in np.split(places, range(_AT_ONCE, len(places), _AT_ONCE)):
+                    reach = some[:, None] + near
+                    around = np.full(reach.shape, own, _U)
+                    inside = (reach >= 0) & (reach < b - a)
+                    around[inside] = words[a:b][reach[inside]]
+                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(some), pa.int64()), pa.array(some),
+                                                      pa.array([x.tobytes() for x in around], pa.binary())], AROUND.names)
 
-    return source.mapInArrow(find, SEEDS)
+    return source.mapInArrow(find, AROUND)
+
+
+def thinned(hits: DataFrame) -> DataFrame:
+    """Of hits in a row of one document, item and alignment, both ends and every fourth place.
+
+    Any window that holds one of the hits left out also holds one that stays.
+    """
+    row = Window.partitionBy("_key", "item_id", F.col("place") - F.col("item_place")).orderBy("place")
+    alone = lambda other, step: F.coalesce(other != F.col("place") + step, F.lit(True))
+    return (hits.withColumn("_ends", alone(F.lag("place").over(row), -1) | alone(F.lead("place").over(row), 1))
+            .where(F.col("_ends") | (F.col("place") % (WINDOW - SPAN) == 0)).drop("_ends"))
 
 
 def _agreeing(a: pd.Series, b: pd.Series) -> np.ndarray:
@@ -97,11 +111,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     """
     items = (benchmark.where("item_id is not null").groupBy(F.col("text").alias("_text"))
              .agg(F.min("item_id").cast("long").alias("_key")).select("_key", "_text"))
-    wanted = stored(seed_rows(items, None, 1).select(F.col("_key").alias("item_id"), "seed", F.col("around").alias("_item")),
+    wanted = stored(seed_rows(items).select(F.col("_key").alias("item_id"), "seed", F.col("place").alias("item_place")),
                     "benchmark-seeds")
-    hits = seed_rows(keyed(docs, text), bitmap_of(wanted, "seed", 1 << 25), 2)
+    source = keyed(docs, text)
+    hits = seed_rows(source, bitmap_of(wanted, "seed", 1 << 25)).join(wanted, "seed")
+    hits = stored(thinned(hits.select("_key", "item_id", "place", "item_place").distinct()), "benchmark-hits")
+
+    def surroundings(texts: DataFrame, key: str, place: str, own: int, name: str) -> DataFrame:
+        places = hits.groupBy(F.col(key).alias("_key")).agg(F.collect_set(place).alias("_places"))
+        return words_around(texts.join(places, "_key"), own).toDF(key, place, name)
+
     agreeing = F.pandas_udf(lambda a, b: pd.Series(_agreeing(a, b)), "long")
-    return (hits.join(wanted, "seed").withColumn("agreeing", agreeing("around", "_item")).where(F.col("agreeing") >= AGREE)
+    return (hits.join(surroundings(source, "_key", "place", 2, "_doc"), ["_key", "place"])
+            .join(surroundings(items, "item_id", "item_place", 1, "_item"), ["item_id", "item_place"])
+            .withColumn("agreeing", agreeing("_doc", "_item")).where(F.col("agreeing") >= AGREE)
             .groupBy("_key", "item_id")
             .agg(F.min("place").alias("first_word"), (F.max("place") + SPAN - 1).alias("last_word"),
                  F.max("agreeing").alias("agreeing")))
