@@ -52,3 +52,13 @@ def test_languages_from_text_markup_and_host(spark):
     assert identify_languages(table.limit(0), model).count() == 0
     nothing = identify_languages(table, train_text_model(docs.limit(0))).collect()
     assert len(nothing) == len(pages) and nothing[0].lang is None
+
+
+def test_rare_languages_are_learnt_from_all_their_texts(spark):
+    """The languages are made up."""
+    rows = [("aa", prose(i, 12)) for i in range(3000)] + [("bb", prose(5000 + i, 12)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = train_text_model(docs, sample=20)
+    assert model.languages == ("aa", "bb")
+    alone = train_text_model(docs.where("lang = 'bb'"))
+    assert np.allclose(model.weights[1], alone.weights[0])

@@ -54,12 +54,12 @@ class TextModel:
 
 
 def train_text_model(docs: DataFrame, sample: int = 20_000) -> TextModel:
-    """Count letter triples by ``lang`` in about ``sample`` texts at most, chosen by a hash of the text.
+    """Count letter triples by ``lang`` in about ``sample`` texts of each language at most, chosen by a hash of the text.
 
-    Rows without text or language are skipped.
+    A language with fewer texts is learnt from all of them. Rows without text or language are skipped.
     """
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample / max(1, docs.count()))
+    shares = docs.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
     counted = schema_of("lang string, cell int, n long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +72,8 @@ def train_text_model(docs: DataFrame, sample: int = 20_000) -> TextModel:
             cell = np.flatnonzero(n)
             yield table_of(counted, list(zip([lang] * len(cell), cell.tolist(), n[cell].tolist(), strict=True)))
 
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = (docs.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+              .select("lang", "text"))
     rows = chosen.mapInArrow(count, counted).groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()  # cells x languages
     languages = tuple(sorted(rows["lang"].unique()))
     sums = np.full((len(languages), _CELLS), 0.5)
