@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrace.llm import (decontamination, fingerprints, jaccard_join, language_id, licenses, packing, quality,
-                           substring_dedup, token_counts, token_files)
+from velotrace.llm import (alignment, bpe, decontamination, filter_audit, fingerprints, jaccard_join, language_id, licenses,
+                           packing, quality, substring_dedup, token_counts, token_files)
 from velotrace.llm.storage import stored
 from velotrace.session import fresh_dir
 from velotrace.tables import load
@@ -78,3 +78,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranking = quality.train_ranking(features, load(spark, tables_dir, "labels").where(~held_out))
     return features.select("doc_id", held_out.alias("held_out"), ranking.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order of the filters."""
+    return filter_audit.audit_corpus(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document."""
+    aligned = alignment.align_documents(load(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                        tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode its ids again, and return checksums of both."""
+    path = tokenizer("byte_bpe_50k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(load(spark, tables_dir, "documents"), path), path)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
