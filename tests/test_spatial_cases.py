@@ -1,7 +1,12 @@
 """Point-in-polygon cases: inside, edge, vertex, hole, concave notch, overlaps (shapes are invented)."""
 
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from velotrace.functions import geo
 from velotrace.operators.spatial import ZoneLayer
 
 SQUARE = [[[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]],
@@ -11,16 +16,9 @@ L_SHAPE = [[[5.0, 0.0], [8.0, 0.0], [8.0, 3.0], [7.0, 3.0], [7.0, 1.0], [5.0, 1.
 OVERLAP = [[[3.0, 3.0], [6.0, 3.0], [6.0, 6.0], [3.0, 6.0], [3.0, 3.0]]]
 
 
-def layer(spark, budget=200_000):
+def layer(spark, cell_deg):
     rows = [("b_square", SQUARE), ("a_park", HOLE_PARK), ("l_shape", L_SHAPE), ("c_overlap", OVERLAP)]
-    df = spark.createDataFrame([(label, rings) for label, rings in rows], "label string, rings array<array<array<double>>>")
-    outer = F.col("rings")[0]
-    df = df.select("label", "rings",
-                   F.array_min(F.transform(outer, lambda p: p[0])).alias("min_lon"),
-                   F.array_min(F.transform(outer, lambda p: p[1])).alias("min_lat"),
-                   F.array_max(F.transform(outer, lambda p: p[0])).alias("max_lon"),
-                   F.array_max(F.transform(outer, lambda p: p[1])).alias("max_lat"))
-    return ZoneLayer(df, vertex_budget=budget, cell_deg=0.5)
+    return ZoneLayer(spark.createDataFrame(rows, "label string, rings array<array<array<double>>>"), cell_deg)
 
 
 POINTS = [
@@ -38,25 +36,33 @@ POINTS = [
 ]
 
 
-def _check(spark, zl):
+@pytest.mark.parametrize("cell_deg", [8.0, 0.5, 1 / 16])
+def test_labels_in_cells_of_any_size(spark, cell_deg):
+    zones = layer(spark, cell_deg)
     pts = spark.createDataFrame([(x, y) for x, y, _ in POINTS], "x double, y double")
-    got = zl.label(pts, "x", "y", "zone").collect()
     want = {(x, y): z for x, y, z in POINTS}
-    assert len(got) == len(POINTS)
-    for r in got:
-        assert r.zone == want[(r.x, r.y)], (r.x, r.y, r.zone)
-    inside = {(r.x, r.y): r.hit for r in zl.contains(pts, "x", "y", "hit").collect()}
-    for x, y, z in POINTS:
-        assert inside[(x, y)] is (z is not None)
+    assert {(r.x, r.y): r.zone for r in zones.label(pts, "x", "y", "zone").collect()} == want
+    assert {(r.x, r.y): r.hit for r in zones.contains(pts, "x", "y", "hit").collect()} == {k: z is not None for k, z in want.items()}
 
 
-def test_broadcast_strips(spark):
-    zl = layer(spark)
-    assert zl.small
-    _check(spark, zl)
+def test_cells_answer_as_testing_every_edge(spark):
+    """Stars with many thin corners, and points on a lattice that meets their edges and vertices."""
+    draw = random.Random(3)
+    stars = []
+    for i in range(12):
+        x, y, n = draw.uniform(-1, 1), draw.uniform(-1, 1), draw.randint(3, 40)
+        ring = [[round(x + r * math.cos(2 * math.pi * k / n), 2), round(y + r * math.sin(2 * math.pi * k / n), 2)]
+                for k in range(n) for r in [draw.choice((0.05, 0.3, 0.6))]]
+        stars.append((f"star{i:02}", [ring + ring[:1]]))
+    polygons = spark.createDataFrame(stars, "label string, rings array<array<array<double>>>")
+    points = spark.range(-80, 81).selectExpr("id / 50.0D as x").crossJoin(spark.range(-80, 81).selectExpr("id / 50.0D as y"))
+    pairs = points.crossJoin(polygons).where(geo.strictly_inside(geo.ring_edges(F.col("rings")), "x", "y"))
+    want = {(r.x, r.y): r.label for r in pairs.groupBy("x", "y").agg(F.min("label").alias("label")).collect()}
+    got = ZoneLayer(polygons, 1 / 32).label(points, "x", "y", "label").where("label is not null").collect()
+    assert {(r.x, r.y): r.label for r in got} == want and len(want) > 1000
 
 
-def test_grid_join_for_large_layers(spark):
-    zl = layer(spark, budget=0)
-    assert not zl.small
-    _check(spark, zl)
+def test_a_layer_without_polygons(spark):
+    none = ZoneLayer(spark.createDataFrame([], "label string, rings array<array<array<double>>>"))
+    point = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+    assert none.label(none.contains(point, "x", "y", "hit"), "x", "y", "label").first()[2:] == (False, None)

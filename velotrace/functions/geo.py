@@ -48,6 +48,9 @@ def ring_edges(rings: Column) -> Column:
     return F.flatten(F.transform(rings, ring_to_edges))
 
 
+EDGE_FIELDS = ("x1", "y1", "x2", "y2", "ylo", "yhi", "xlo", "xhi")
+
+
 def _edge(a: Column, b: Column) -> Column:
     x1, y1, x2, y2 = a[0], a[1], b[0], b[1]
     return F.struct(
@@ -79,34 +82,6 @@ def strictly_inside(edges: Column, x: Column | str, y: Column | str) -> Column:
     return F.coalesce((count < _ON_EDGE) & (F.pmod(count, F.lit(2)) == 1), F.lit(False))
 
 
-def in_box(zone: Column, x: Column, y: Column) -> Column:
-    return (x >= zone["min_lon"]) & (x <= zone["max_lon"]) & (y >= zone["min_lat"]) & (y <= zone["max_lat"])
-
-
-def smallest_containing_label(zones: Column, x: Column | str, y: Column | str) -> Column:
-    """Smallest label (code-point order) among zones strictly containing the point, else null.
-
-    ``zones`` is an array of ``struct<label, min_lon, min_lat, max_lon, max_lat, edges>``;
-    the bounding box is tested first so the edge walk runs only for candidates.
-    """
-    px, py = _c(x), _c(y)
-    hits = F.filter(zones, lambda z: in_box(z, px, py) & strictly_inside(z["edges"], px, py))
-    return F.array_min(F.transform(hits, lambda z: z["label"]))
-
-
-def containing_labels(zones: Column, x: Column | str, y: Column | str) -> Column:
-    """Labels of the zones strictly containing the point (bounding box tested first)."""
-    px, py = _c(x), _c(y)
-    hits = F.filter(zones, lambda z: in_box(z, px, py) & strictly_inside(z["edges"], px, py))
-    return F.transform(hits, lambda z: z["label"])
-
-
-def inside_any(zones: Column, x: Column | str, y: Column | str) -> Column:
-    """True when the point lies strictly inside any of the zones."""
-    px, py = _c(x), _c(y)
-    return F.coalesce(F.exists(zones, lambda z: in_box(z, px, py) & strictly_inside(z["edges"], px, py)), F.lit(False))
-
-
 _GEO_FIELDS = ("L", "su1", "cu1", "su2", "cu2", "lam", "sl", "cl", "sin_s", "cos_s", "sigma", "sin_a",
                "cos2a", "cos2sm")
 # Steps of one Vincenty iteration; each computes one level of intermediates from stored fields.

@@ -1,197 +1,77 @@
-"""Point-in-zone lookups against polygon layers.
-
-A layer of bounded size (a city's zones) is indexed on a regular grid and
-broadcast, after checking it against a vertex budget, so a lookup is a broadcast
-hash join on the point's cell followed by a projection, with no shuffle of the
-points. A cell that no edge of a zone touches lies wholly inside or wholly outside
-that zone, so it answers without any edge test; only cells a boundary crosses keep
-the zone, with just the edges whose latitude span meets the cell (a ray cast
-towards +x from a point in the cell can meet no others).
-
-A layer over the budget is joined instead: polygons are cut into grid cells,
-points meet candidate polygons by an equi-join on their cell, and the smallest
-matching label is kept per point.
+"""Point-in-zone lookups against polygon layers of any size.
+
+Spark cuts every polygon into the cells of a fixed grid and stores them once: a cell that no edge comes
+near lies wholly inside the polygon and needs no further test, or wholly outside and is left
+out. Every other cell keeps the edges of its own row of cells that aren't left of it; a ray from
+a point of the cell towards +x can meet no others. Points then meet the zones of
+their cell in an equi-join with at most one match each. Its plan is left to Spark, which
+sends a city's cells to every task and shuffles by cell for larger layers.
 """
 
 from __future__ import annotations
 
-import json
+from functools import cached_property
 
-import numpy as np
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from velotrace.functions import geo
-
-# Largest total number of polygon vertices shipped inside a plan as a constant.
-DEFAULT_VERTEX_BUDGET = 200_000
-# Grid cell size in degrees for the join path.
-DEFAULT_CELL_DEG = 0.01
-# Cells per axis of the broadcast index.
-DEFAULT_GRID = 128
-# Padding in degrees around edges and cells, so rounding never loses a boundary.
-_PAD = 1e-9
-
-_EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in
-                      ("x1", "y1", "x2", "y2", "ylo", "yhi", "xlo", "xhi")])
-_ZONE = T.StructType([
-    T.StructField("label", T.StringType()),
-    T.StructField("min_lon", T.DoubleType()), T.StructField("min_lat", T.DoubleType()),
-    T.StructField("max_lon", T.DoubleType()), T.StructField("max_lat", T.DoubleType()),
-    T.StructField("edges", T.ArrayType(_EDGE)),
-])
-
-
-def _python_edges(rings: list) -> list[dict]:
-    edges = []
-    for ring in rings or []:
-        pts = [p for p in ring if p is not None and len(p) >= 2]
-        if pts and (pts[0][0] != pts[-1][0] or pts[0][1] != pts[-1][1]):
-            pts = pts + [pts[0]]
-        for a, b in zip(pts, pts[1:]):
-            x1, y1, x2, y2 = float(a[0]), float(a[1]), float(b[0]), float(b[1])
-            edges.append({"x1": x1, "y1": y1, "x2": x2, "y2": y2, "ylo": min(y1, y2), "yhi": max(y1, y2),
-                          "xlo": min(x1, x2), "xhi": max(x1, x2)})
-    return edges
-
-
-def _centers_inside(px: np.ndarray, py: np.ndarray, e: np.ndarray) -> np.ndarray:
-    """Crossing-parity test of many points against one polygon's edges (x1, y1, x2, y2)."""
-    x1, y1, x2, y2 = (e[:, k][None, :] for k in range(4))
-    qx, qy = px[:, None], py[:, None]
-    straddle = (y1 > qy) != (y2 > qy)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xi = x1 + (qy - y1) * (x2 - x1) / (y2 - y1)
-    crossings = np.count_nonzero(straddle & (qx < xi), axis=1)
-    return crossings % 2 == 1
+from velotrace.session import fresh_dir
+
+# Cells are squares of this many degrees, about 200 m. A power of two, so that a coordinate's cell is exact.
+CELL_DEG = 1 / 512
+_CELL = ("_cx", "_cy")
+
+
+def cell_of(x: Column | str, cell_deg: float = CELL_DEG) -> Column:
+    """The number of the cell row or column that a coordinate lies in; null for anything that is no coordinate."""
+    x = F.col(x) if isinstance(x, str) else x
+    return F.when((x >= -360) & (x <= 360), F.floor(x / F.lit(cell_deg)).cast("int"))
+
+
+def zone_cells(polygons: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
+    """``_cx, _cy, zones``: for each cell that polygons reach into, their labels and what decides about a point of it."""
+    edge = F.struct("e.*", cell_of("e.xlo", cell_deg).alias("first"), cell_of("e.xhi", cell_deg).alias("last"))
+    rows = (
+        polygons.withColumn("zone", F.monotonically_increasing_id())
+        .select("zone", "label", F.explode(geo.ring_edges(F.col("rings"))).alias("e"))
+        .withColumn("_cy", F.explode(F.sequence(cell_of("e.ylo", cell_deg), cell_of("e.yhi", cell_deg))))
+        .groupBy("zone", "label", "_cy").agg(F.collect_list(edge).alias("edges"))
+    )
+    cells = rows.withColumn("_cx", F.explode(F.sequence(
+        F.array_min("edges.first"), F.array_max("edges.last"))))
+    near = F.exists("edges", lambda e: F.col("_cx").between(e["first"], e["last"]))
+    middle = [(F.col(c) + 0.5) * F.lit(cell_deg) for c in _CELL]
+    to_test = F.transform(F.filter("edges", lambda e: e["last"] >= F.col("_cx")), lambda e: F.struct(*[e[n].alias(n) for n in geo.EDGE_FIELDS]))
+    zone = F.struct("label", (~near).alias("whole"), F.when(near, to_test).otherwise(F.slice(to_test, 1, 0)).alias("edges"))
+    return (cells.where(near | geo.strictly_inside(F.col("edges"), *middle)).select(*_CELL, zone.alias("zone"))
+            .groupBy(*_CELL).agg(F.collect_list("zone").alias("_zones")))
 
 
 class ZoneLayer:
-    """One polygon layer, ready for point lookups."""
+    """One polygon layer (``label`` and ``rings``), ready for point lookups."""
 
-    def __init__(self, polygons: DataFrame, vertex_budget: int = DEFAULT_VERTEX_BUDGET,
-                 cell_deg: float = DEFAULT_CELL_DEG):
-        self.polygons = polygons.select("label", "rings", "min_lon", "min_lat", "max_lon", "max_lat")
+    def __init__(self, polygons: DataFrame, cell_deg: float = CELL_DEG):
+        self.polygons = polygons.select("label", "rings")
         self.cell_deg = cell_deg
-        stats = self.polygons.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.size(F.flatten("rings"))), F.lit(0)).alias("v"),
-        ).first()
-        self.small = stats["v"] <= vertex_budget
-        if self.small:
-            self._build_grid(self.polygons.collect())
-
-    def _build_grid(self, rows: list) -> None:
-        zones = [{"label": r["label"], "min_lon": r["min_lon"], "min_lat": r["min_lat"],
-                  "max_lon": r["max_lon"], "max_lat": r["max_lat"], "edges": _python_edges(r["rings"])}
-                 for r in rows]
-        xs = [v for z in zones for e in z["edges"] for v in (e["x1"], e["x2"])]
-        ys = [v for z in zones for e in z["edges"] for v in (e["y1"], e["y2"])]
-        self.x0, self.y0 = (min(xs), min(ys)) if xs else (0.0, 0.0)
-        x1, y1 = (max(xs), max(ys)) if xs else (0.0, 0.0)
-        self.nx = DEFAULT_GRID if x1 > self.x0 else 1
-        self.ny = DEFAULT_GRID if y1 > self.y0 else 1
-        self.dx = (x1 - self.x0) / self.nx if x1 > self.x0 else 1.0
-        self.dy = (y1 - self.y0) / self.ny if y1 > self.y0 else 1.0
-        sure: dict[int, list[str]] = {}
-        partial: dict[int, list[dict]] = {}
-        for z in zones:
-            if not z["edges"]:
-                continue
-            e = np.array([[d["x1"], d["y1"], d["x2"], d["y2"]] for d in z["edges"]])
-            elo, ehi = np.minimum(e[:, 1], e[:, 3]), np.maximum(e[:, 1], e[:, 3])
-            boundary = set()
-            for d in z["edges"]:
-                for ix in range(self._ix(d["xlo"] - _PAD), self._ix(d["xhi"] + _PAD) + 1):
-                    for iy in range(self._iy(d["ylo"] - _PAD), self._iy(d["yhi"] + _PAD) + 1):
-                        boundary.add((ix, iy))
-            ix0, ix1 = max(self._ix(z["min_lon"]), 0), min(self._ix(z["max_lon"]), self.nx - 1)
-            iy0, iy1 = max(self._iy(z["min_lat"]), 0), min(self._iy(z["max_lat"]), self.ny - 1)
-            gx, gy = np.meshgrid(np.arange(ix0, ix1 + 1), np.arange(iy0, iy1 + 1), indexing="ij")
-            gx, gy = gx.ravel(), gy.ravel()
-            keep = np.array([(a, b) not in boundary for a, b in zip(gx.tolist(), gy.tolist())], dtype=bool)
-            cx = self.x0 + (gx[keep] + 0.5) * self.dx
-            cy = self.y0 + (gy[keep] + 0.5) * self.dy
-            if len(cx):
-                inside = _centers_inside(cx, cy, e)
-                for a, b in zip(gx[keep][inside].tolist(), gy[keep][inside].tolist()):
-                    sure.setdefault(b * self.nx + a, []).append(z["label"])
-            for a, b in boundary:
-                if not (0 <= a < self.nx and 0 <= b < self.ny):
-                    continue
-                lo, hi = self.y0 + b * self.dy - _PAD, self.y0 + (b + 1) * self.dy + _PAD
-                band = np.nonzero((ehi >= lo) & (elo <= hi))[0]
-                if len(band):
-                    partial.setdefault(b * self.nx + a, []).append({**z, "edges": [z["edges"][i] for i in band]})
-        cells = sorted(set(sure) | set(partial))
-        spark = self.polygons.sparkSession
-        # The cells travel as one JSON document parsed on the JVM side, so reading them for a
-        # broadcast needs no Python worker.
-        doc = json.dumps([{"_cell": c, "_sure": sure.get(c, []), "_zones": partial.get(c, [])} for c in cells])
-        cell = T.StructType([T.StructField("_cell", T.IntegerType()),
-                             T.StructField("_sure", T.ArrayType(T.StringType())),
-                             T.StructField("_zones", T.ArrayType(_ZONE))])
-        self.cell_table = spark.createDataFrame([(doc,)], "doc string").select(
-            F.inline(F.from_json("doc", T.ArrayType(cell))))
-
-    def _ix(self, x: float) -> int:
-        return int(np.floor((x - self.x0) / self.dx))
-
-    def _iy(self, y: float) -> int:
-        return int(np.floor((y - self.y0) / self.dy))
-
-    def _with_cell(self, df: DataFrame, x: str, y: str) -> DataFrame:
-        def index(v: str, origin: float, step: float, n: int) -> F.Column:
-            # Far-off coordinates, infinity and NaN are sorted out before the cast, which they overflow.
-            i = (F.col(v) - F.lit(origin)) / F.lit(step)
-            # A point on the far edge of the layer belongs to the last cell.
-            return F.when((i >= 0) & (i < n + 1), F.least(F.floor(i).cast("int"), F.lit(n - 1)))
-
-        cell = index(y, self.y0, self.dy, self.ny) * F.lit(self.nx) + index(x, self.x0, self.dx, self.nx)
-        return df.withColumn("_cell", cell).join(F.broadcast(self.cell_table), "_cell", "left")
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """The layer's cells, computed once and stored in the shared folder."""
+        cells = zone_cells(self.polygons, self.cell_deg)
+        path = fresh_dir(cells.sparkSession, "zone-cells")
+        cells.write.parquet(path)
+        return cells.sparkSession.read.schema(cells.schema).parquet(path)
+
+    def _containing(self, df: DataFrame, x: str, y: str, out: str, answer) -> DataFrame:
+        placed = df.withColumns({"_cx": cell_of(x, self.cell_deg), "_cy": cell_of(y, self.cell_deg)})
+        inside = F.filter("_zones", lambda z: z["whole"] | geo.strictly_inside(z["edges"], x, y))
+        return placed.join(self.cells, list(_CELL), "left").withColumn(out, answer(inside)).drop(*_CELL, "_zones")
 
     def label(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add ``out``: the smallest label of the polygons strictly containing (x, y), else null."""
-        if self.small:
-            joined = self._with_cell(df, x, y)
-            partial = geo.containing_labels(F.col("_zones"), x, y)
-            label = F.array_min(F.concat(F.coalesce(F.col("_sure"), F.array().cast("array<string>")),
-                                         F.coalesce(partial, F.array().cast("array<string>"))))
-            return joined.withColumn(out, label).drop("_cell", "_sure", "_zones")
-        return self._join_labels(df, x, y, out, lambda hits: F.min("label"))
+        return self._containing(df, x, y, out, lambda found: F.array_min(F.transform(found, lambda z: z["label"])))
 
     def contains(self, df: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add boolean ``out``: the point lies strictly inside some polygon of the layer."""
-        if self.small:
-            joined = self._with_cell(df, x, y)
-            hit = (F.coalesce(F.size("_sure"), F.lit(0)) > 0) | geo.inside_any(F.col("_zones"), x, y)
-            return joined.withColumn(out, hit).drop("_cell", "_sure", "_zones")
-        joined = self._join_labels(df, x, y, "__zone_hit", lambda hits: F.max(F.lit(True)), any_label=True)
-        return joined.withColumn(out, F.coalesce(F.col("__zone_hit"), F.lit(False))).drop("__zone_hit")
-
-    def _join_labels(self, df: DataFrame, x: str, y: str, out: str, agg, any_label: bool = False) -> DataFrame:
-        cell = self.cell_deg
-        cells = (
-            self.polygons
-            .withColumn("edges", geo.ring_edges(F.col("rings")))
-            .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_lon") / cell), F.floor(F.col("max_lon") / cell))))
-            .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_lat") / cell), F.floor(F.col("max_lat") / cell))))
-            .select("cx", "cy", F.struct("label", "min_lon", "min_lat", "max_lon", "max_lat", "edges").alias("zone"))
-        )
-        points = (
-            df.select(F.col(x).alias("px"), F.col(y).alias("py"))
-            .filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-            .distinct()
-            .withColumn("cx", F.floor(F.col("px") / cell))
-            .withColumn("cy", F.floor(F.col("py") / cell))
-        )
-        hits = (
-            points.join(cells, ["cx", "cy"])
-            .filter(geo.in_box(F.col("zone"), F.col("px"), F.col("py"))
-                    & geo.strictly_inside(F.col("zone.edges"), F.col("px"), F.col("py")))
-            .select("px", "py", F.col("zone.label").alias("label"))
-            .groupBy("px", "py").agg(agg(None).alias(out))
-        )
-        return df.join(hits, (df[x] == hits["px"]) & (df[y] == hits["py"]), "left").drop("px", "py")
+        return self._containing(df, x, y, out, lambda found: F.coalesce(F.size(found) > 0, F.lit(False)))
