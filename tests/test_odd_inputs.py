@@ -6,23 +6,54 @@ import time
 from pyspark.sql import functions as F
 
 from velotrace.functions.battery import battery_fraction
-from velotrace.functions.text import is_json
+from velotrace.functions.text import is_one_element, json_document
 from velotrace.operators.enrich import charged
 from velotrace.operators.model import weather_demand_model
 from velotrace.operators.spatial import ZoneLayer
 from velotrace.plans import export
 from velotrace.session import fresh_dir
-from velotrace.sources import routes, weather, zones
+from velotrace.sources import feeds, routes, weather, zones
 from velotrace.streaming import ingest
 
 
 def test_only_whole_json_texts_are_json(spark):
     cases = {'{"a":1}': True, ' {"a":[1,2]}\n': True, "[]": True, "null": True, '{"a":1} x': False, '{"a":1}{"b":2}': False,
              '{"a":1},{"b":2}': False, "{'a':1}": False, '{"a":NaN}': False, '{"a":1': False, "": False, " ": False}
-    rows = spark.createDataFrame([(k,) for k in cases], "body string").select("body", is_json("body").alias("ok")).collect()
+    rows = spark.createDataFrame([(k,) for k in cases], "body string").select("body", json_document("body").isNotNull().alias("ok")).collect()
     assert {r.body: r.ok for r in rows} == cases
 
 
+def test_only_one_root_element_is_xml(spark):
+    cases = {"<g><a/></g>": True, '<?xml version="1.0"?>\n<g x="1">\n<a></a></g >\n<!-- end -->\n': True, "<g></g> text": False, "<g></g><h></h>": False,
+             "<g></g><g></g>": False, "text <g></g>": False, "<g><a></a>": False, "": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "body string").select("body", is_one_element("body").alias("ok")).collect()
+    assert {r.body: r.ok for r in rows} == cases
+
+
+def feed_file(spark, *bodies):
+    return spark.createDataFrame([(f"p/scooters/{i}.json", "p", b, None) for i, b in enumerate(bodies)],
+                                 "file_name string, provider string, body string, modified_at timestamp_ntz")
+
+
+def test_an_odd_element_spoils_only_itself(spark):
+    elements = ['{"bike_id": 1.2E7, "lat": "45.5", "lon": "1.5d", "fw": 3}', '{"bike_id": "1.2E7", "lat": "NaN", "lon": 2e1, "is_reserved": 1}', "5",
+                '"text"', "null", '[{"bike_id": 1}]', '{"bikeId": 12345678901234567, "lat": [1], "lon": null, "Bike_id": "x", "isDisabled": false}', "{}"]
+    files = feed_file(spark, '{"last_updated": 1773000000, "data": {"bikes": [%s]}}' % ",".join(elements))
+    rows = feeds.normalize_fields(feeds.snapshot_flatten(feeds.parse_snapshots(files)), extra=("fw",)).orderBy("pos").collect()
+    assert [r.bike_id for r in rows] == ["12000000", "1.2E7", None, None, None, None, "12345678901234567", None]
+    assert [(r.lat, r.lon) for r in rows[:2]] == [(45.5, None), (None, 20.0)] and rows[0].fw == "3"
+    assert rows[1].is_reserved is True and rows[6].is_disabled is False and not any(r.lat for r in rows[2:])
+
+
+def test_reasons_for_rejecting_a_file(spark):
+    cases = ['{"lastUpdated": 1773000000123, "ttl": 60, "data": {"bikes": []}}', '{"last_updated": "1773000000", "data": {"bikes": []}}',
+             '{"last_updated": 1, "data": {"bikes": {"bike_id": 1}}}', '{"last_updated": 1, "data": {"bikes": null}}', '{"last_updated": 1, "data": 5}',
+             "[]", "7", '{"last_updated": 1} x', '{"last_updated": "x", "lastUpdated": 17.9, "data": {"bikes": [1]}}']
+    rows = feeds.parse_snapshots(feed_file(spark, *cases)).orderBy("file_name").collect()
+    assert [r.reason for r in rows] == [None, "no_time", "no_bikes", "no_bikes", "no_bikes", "no_time", "no_time", "unparseable", None]
+    assert (rows[0].epoch_s, rows[0].ttl, rows[0].n_bikes, rows[8].epoch_s, rows[8].n_bikes) == (1773000000, 60, 0, 17, 1)
+
+
 def test_battery_text_and_exact_charges(spark):
     rows = spark.createDataFrame([("6.1%", "16.1%"), ("6.1%", "16.2%"), ("85%\n", "99%")], "battery_start string, battery_end string")
     got = rows.select(charged().alias("charged"), battery_fraction("battery_start").alias("level")).collect()

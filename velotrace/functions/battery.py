@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def plain_number(text: Column) -> Column:
+    """Text that is a plain decimal number as a double; null for other text, such as NaN or a number with a suffix."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def battery_percent(battery: Column | str) -> Column:
     """The number before any trailing ``%`` signs, in percentage points; null if unreadable."""
     col = F.col(battery) if isinstance(battery, str) else battery
-    digits = F.regexp_replace(col, r"%+\z", "")
-    return F.when(digits.rlike(NUMBER), digits.try_cast("double"))
+    return plain_number(F.regexp_replace(col, r"%+\z", ""))
 
 
 def battery_fraction(battery: Column | str) -> Column:

@@ -70,8 +70,7 @@ def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = feeds.snapshot_flatten(feeds.parse_snapshots(_feeds(spark, tables_dir)))
-    bike_id = F.coalesce(F.col("v.bike_id"), F.col("v.bikeId"))
-    return flat.select("file_name", F.col("pos").cast("int"), "epoch_s", bike_id.alias("bike_id"))
+    return feeds.normalize_fields(flat).select("file_name", F.col("pos").cast("int"), "epoch_s", "bike_id")
 
 
 def normalize_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,27 +1,9 @@
-"""Declared schemas of the raw inputs; feeds are never read with schema inference."""
+"""Declared schemas of stored tables and router tracks; nothing is read with schema inference."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Fields a vehicle element may carry in any of the feed dialects. Leaves are read as
-# text so that numbers, quoted numbers and 0/1 flags all survive the parse.
-VEHICLE_FIELDS = (
-    "bike_id", "bikeId", "lat", "lon", "vehicle_type", "jump_vehicle_type",
-    "jump_ebike_battery_level", "is_reserved", "isReserved", "is_disabled", "isDisabled", "name",
-)
-
-VEHICLE = T.StructType([T.StructField(name, T.StringType()) for name in VEHICLE_FIELDS])
-
-# One feed snapshot: a poll time under either spelling, a ttl and the vehicle list.
-SNAPSHOT = T.StructType([
-    T.StructField("last_updated", T.DoubleType()),
-    T.StructField("lastUpdated", T.DoubleType()),
-    T.StructField("ttl", T.IntegerType()),
-    T.StructField("data", T.StructType([T.StructField("bikes", T.ArrayType(VEHICLE))])),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 # Feed files as stored: the file's path below the feed root, its provider, text and arrival time.
 FEED_FILE = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -43,14 +25,6 @@ OBSERVATION = T.StructType([
     T.StructField("is_disabled", T.BooleanType()),
 ])
 
-# Router summary answer: the first path's length in metres and time in milliseconds.
-ROUTE_SUMMARY = T.StructType([
-    T.StructField("paths", T.ArrayType(T.StructType([
-        T.StructField("distance", T.DoubleType()),
-        T.StructField("time", T.DoubleType()),
-    ]))),
-])
-
 # Router track answer (GPX): tracks of segments of points with lat/lon attributes.
 TRACK_POINT = T.StructType([
     T.StructField("_lat", T.DoubleType()),

@@ -14,8 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrace import schemas
-from velotrace.functions.text import is_json
+from velotrace.functions.battery import plain_number
+from velotrace.functions.text import json_document, json_number, json_text
 from velotrace.functions.time import epoch_to_ntz
 
 # Poll times at or above this value are milliseconds.
@@ -70,22 +70,20 @@ def _poll_seconds(raw: Column) -> Column:
 
 
 def parse_snapshots(feed_files: DataFrame) -> DataFrame:
-    """Parse each ``.json`` feed file once against the declared schema.
+    """Parse each ``.json`` feed file once.
 
-    Adds ``parsed`` (valid JSON), ``epoch_s``, ``ttl``, ``bikes`` (the vehicle array or
-    null), ``n_bikes`` and ``reason`` (null for accepted files).
+    Adds ``parsed`` (valid JSON), ``epoch_s``, ``ttl``, ``bikes`` (the elements of the vehicle array as
+    they are, or null), ``n_bikes`` and ``reason`` (null for accepted files). What a single element
+    holds never decides about the file.
     """
-    j = F.from_json("body", schemas.SNAPSHOT, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = json_files(feed_files).withColumn("_j", j)
-    valid = is_json("body")
-    time_raw = F.coalesce(F.col("_j.last_updated"), F.col("_j.lastUpdated"))
-    bikes = F.col("_j.data.bikes")
-    out = parsed.select(
+    doc = json_files(feed_files).select("file_name", "provider", "modified_at", json_document("body").alias("_doc"))
+    time_raw = F.coalesce(json_number(F.col("_doc"), "$[0].last_updated"), json_number(F.col("_doc"), "$[0].lastUpdated"))
+    out = doc.select(
         "file_name", "provider", "modified_at",
-        valid.alias("parsed"),
-        F.when(valid, _poll_seconds(time_raw)).alias("epoch_s"),
-        F.when(valid, F.col("_j.ttl")).alias("ttl"),
-        F.when(valid, bikes).alias("bikes"),
+        F.col("_doc").isNotNull().alias("parsed"),
+        _poll_seconds(time_raw).alias("epoch_s"),
+        json_number(F.col("_doc"), "$[0].ttl").try_cast("int").alias("ttl"),
+        F.try_variant_get("_doc", "$[0].data.bikes", "array<variant>").alias("bikes"),
     )
     reason = (
         F.when(~F.col("parsed"), F.lit("unparseable"))
@@ -122,18 +120,27 @@ def _flag(text: Column) -> Column:
     return F.when(text.isin("1", "true"), F.lit(True)).when(text.isin("0", "false"), F.lit(False))
 
 
-def normalize_fields(flat: DataFrame) -> DataFrame:
-    """Map each dialect's vehicle fields onto snake-case columns."""
-    v = F.col("v")
+def _either(*fields: str) -> Column:
+    """The first of these vehicle fields that is there, as text."""
+    return F.coalesce(*[json_text(F.col("v"), f"$.{name}") for name in fields])
+
+
+def normalize_fields(flat: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Map each dialect's vehicle fields onto snake-case columns.
+
+    ``extra`` names further fields that only some providers send; they are kept as text. An
+    element that is no object has none of the fields.
+    """
     return flat.select(
         "file_name", "provider", "pos", "epoch_s",
-        F.coalesce(v["bike_id"], v["bikeId"]).alias("bike_id"),
-        v["lat"].try_cast("double").alias("lat"),
-        v["lon"].try_cast("double").alias("lon"),
-        v["jump_ebike_battery_level"].alias("battery"),
-        F.coalesce(v["vehicle_type"], v["jump_vehicle_type"]).alias("vehicle_type"),
-        _flag(F.coalesce(v["is_reserved"], v["isReserved"])).alias("is_reserved"),
-        _flag(F.coalesce(v["is_disabled"], v["isDisabled"])).alias("is_disabled"),
+        _either("bike_id", "bikeId").alias("bike_id"),
+        plain_number(_either("lat")).alias("lat"),
+        plain_number(_either("lon")).alias("lon"),
+        _either("jump_ebike_battery_level").alias("battery"),
+        _either("vehicle_type", "jump_vehicle_type").alias("vehicle_type"),
+        _flag(_either("is_reserved", "isReserved")).alias("is_reserved"),
+        _flag(_either("is_disabled", "isDisabled")).alias("is_disabled"),
+        *[_either(name).alias(name) for name in extra],
     )
 
 
@@ -141,10 +148,10 @@ OBSERVATION_COLUMNS = ("provider", "bike_id", "epoch_s", "lat", "lon", "battery"
                        "is_reserved", "is_disabled")
 
 
-def ingest_snapshots(feed_files: DataFrame) -> DataFrame:
+def ingest_snapshots(feed_files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Observation rows of every accepted feed file, with the source ``file_name``."""
-    rows = normalize_fields(snapshot_flatten(parse_snapshots(feed_files)))
-    return rows.select(*OBSERVATION_COLUMNS, "file_name")
+    rows = normalize_fields(snapshot_flatten(parse_snapshots(feed_files)), extra)
+    return rows.select(*OBSERVATION_COLUMNS, *extra, "file_name")
 
 
 def first_files(feed_files: DataFrame, provider: str, n: int = 2000) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrace import schemas
-from velotrace.functions.text import is_json
+from velotrace.functions.text import is_one_element, json_document, json_number
 
 ROUTE_KEY = ("lat_start", "lon_start", "lat_end", "lon_end", "vehicle")
 END_POINTS = ("lat_start", "lon_start", "lat_end", "lon_end")
@@ -28,13 +28,11 @@ def route_details(responses: DataFrame) -> DataFrame:
 
     Usable answers are status-200 JSON whose first path has numeric distance and time.
     """
-    summary = F.from_json("body", schemas.ROUTE_SUMMARY)
-    first = F.get(summary["paths"], 0)
-    usable = (
-        responses.filter((F.col("format") == "json") & (F.col("status") == 200) & is_json("body"))
-        .select(*ROUTE_KEY, "received_at", "request_id", first.alias("p"))
-        .filter(F.col("p.distance").isNotNull() & F.col("p.time").isNotNull())
-    )
+    docs = responses.filter((F.col("format") == "json") & (F.col("status") == 200)).select(
+        *ROUTE_KEY, "received_at", "request_id", json_document("body").alias("_doc"))
+    numbers = [json_number(F.col("_doc"), f"$[0].paths[0].{name}").alias(name) for name in ("distance", "time")]
+    usable = docs.select(*ROUTE_KEY, "received_at", "request_id", F.struct(*numbers).alias("p")).filter(
+        F.col("p.distance").isNotNull() & F.col("p.time").isNotNull())
     latest = _latest(usable, "p")
     return latest.select(*ROUTE_KEY, F.col("p.distance").alias("distance_m"), F.col("p.time").cast("bigint").alias("time_ms"))
 
@@ -44,7 +42,7 @@ def route_tracks(responses: DataFrame) -> DataFrame:
     track = F.from_xml("body", schemas.ROUTE_TRACK)
     points = F.get(F.get(track["trk"], 0)["trkseg"], 0)["trkpt"]
     usable = (
-        responses.filter((F.col("format") == "gpx") & (F.col("status") == 200))
+        responses.filter((F.col("format") == "gpx") & (F.col("status") == 200) & is_one_element("body"))
         .select(*ROUTE_KEY, "received_at", "request_id", points.alias("points"))
         .filter(F.size("points") >= 1)
     )
