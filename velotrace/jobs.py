@@ -21,7 +21,7 @@ from velotrace.operators.dedupe import dedupe_polls as dedupe
 from velotrace.operators import movement
 from velotrace.plans.trips import CLEAN_TRIP_COLUMNS, TripJob
 from velotrace.sources import feeds, routes, weather, zones
-from velotrace.tables import load
+from velotrace.tables import load, stored_rows
 
 DEFAULT_PROVIDER = "lkv-zipp-scooters"
 
@@ -93,9 +93,9 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None =
     parsed = _materialized(feeds.parse_snapshots(_feeds(spark, tables_dir)))
     feeds.rejected_snapshots(parsed).write.mode("overwrite").parquet(f"{out}/rejected")
     rows = feeds.normalize_fields(feeds.snapshot_flatten(parsed)).select(*feeds.OBSERVATION_COLUMNS, "file_name")
-    (rows.withColumn("date", epoch_date("epoch_s")).write.mode("overwrite")
-     .partitionBy("provider", "date").parquet(f"{out}/observations"))
-    return spark.read.parquet(f"{out}/observations").select(*feeds.OBSERVATION_COLUMNS, "file_name")
+    dated = rows.withColumn("date", epoch_date("epoch_s")).hint("rebalance", "provider", "date")
+    dated.write.mode("overwrite").partitionBy("provider", "date").parquet(f"{out}/observations")
+    return stored_rows(spark, f"{out}/observations", dated.schema).select(*rows.columns)
 
 
 def sample_snapshots(spark: SparkSession, tables_dir: str, provider: str = DEFAULT_PROVIDER,

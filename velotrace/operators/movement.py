@@ -27,10 +27,10 @@ def _changed(a: Column, b: Column) -> Column:
     return F.coalesce(a != b, F.lit(True))
 
 
-def with_moves(deduped: DataFrame) -> DataFrame:
+def with_moves(deduped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev`` (the vehicle's previous poll) and ``is_end`` (moved since it)."""
     w = vehicle_window()
-    prev = F.lag(F.struct("epoch_s", "lat", "lon", "battery")).over(w)
+    prev = F.lag(F.struct("epoch_s", "lat", "lon", "battery", *extra)).over(w)
     df = deduped.withColumn("prev", prev)
     moved = F.col("prev").isNotNull() & (
         _changed(F.col("lat"), F.col("prev.lat")) | _changed(F.col("lon"), F.col("prev.lon")))
@@ -53,16 +53,20 @@ def trip_endpoints(deduped: DataFrame) -> DataFrame:
     return df.select(*VEHICLE, "epoch_s", F.explode(roles).alias("role"), "lat", "lon", "battery")
 
 
-def infer_trips(deduped: DataFrame) -> DataFrame:
-    """Trips as start/end pairs, plus ``seq``: the trip's number within its vehicle (from 1)."""
+def infer_trips(deduped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Trips as start/end pairs, plus ``seq``: the trip's number within its vehicle (from 1).
+
+    Each column in ``extra`` is carried to both ends, as ``<name>_start`` and ``<name>_end``.
+    """
     w = vehicle_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = with_moves(deduped).withColumn("seq", F.sum(F.col("is_end").cast("long")).over(w))
+    df = with_moves(deduped, extra).withColumn("seq", F.sum(F.col("is_end").cast("long")).over(w))
     return df.filter("is_end").select(
         *VEHICLE,
         F.col("prev.epoch_s").alias("epoch_start"), F.col("epoch_s").alias("epoch_end"),
         F.col("prev.lat").alias("lat_start"), F.col("prev.lon").alias("lon_start"),
         F.col("lat").alias("lat_end"), F.col("lon").alias("lon_end"),
         F.col("prev.battery").alias("battery_start"), F.col("battery").alias("battery_end"),
+        *[c for n in extra for c in (F.col(f"prev.{n}").alias(f"{n}_start"), F.col(n).alias(f"{n}_end"))],
         "seq",
     )
 

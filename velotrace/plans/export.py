@@ -1,15 +1,19 @@
 """File outputs: CSV tables and GeoJSON lines, one folder per provider.
 
 Writers overwrite their output folder, so a rerun over the same input leaves the
-same files. Each writer reads its output back to report what was written.
+same files. Rows are first brought together by provider, in as many parts as their size
+asks for, so that each folder gets few files; they are counted while they are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from velotrace.functions import geo
+from velotrace.tables import observed
 
 CSV_OPTIONS = {
     "header": "true",
@@ -26,16 +30,28 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, one ``provider=<name>`` folder per provider."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("provider").csv(path)
+def providers_of(df: DataFrame) -> list[str]:
+    """The providers in a table, a name for each feed."""
+    return [r.provider for r in df.select("provider").distinct().orderBy("provider").collect()]
+
+
+def _write(df: DataFrame, providers: Sequence[str], save: Callable[[DataFrame], None]) -> dict[str, int]:
+    df = df.hint("rebalance", "provider")
+    if not providers:
+        save(df)
+        return {}
+    counts = Observation()
+    save(df.observe(counts, *[F.count_if(F.col("provider").eqNullSafe(p)).alias(str(i)) for i, p in enumerate(providers)]))
+    rows = observed(counts)
+    return {p: rows[str(i)] for i, p in enumerate(providers) if rows.get(str(i))}
 
 
-def csv_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines written per provider folder (quoted line breaks stay inside their record)."""
-    # A declared schema, as an empty table leaves no file to take one from.
-    back = spark.read.schema("first string, provider string").options(header="true", multiLine="true", escape='"').csv(path)
-    return back.groupBy("provider").agg(F.count(F.lit(1)).alias("rows"))
+def write_csv(df: DataFrame, path: str, providers: Sequence[str] = ()) -> dict[str, int]:
+    """Write a table as CSV with a header, one ``provider=<name>`` folder per provider.
+
+    Returns the rows written for each of ``providers`` that has any.
+    """
+    return _write(df, providers, lambda x: x.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("provider").csv(path))
 
 
 def straight_line_geometry(clean: DataFrame) -> DataFrame:
@@ -55,15 +71,9 @@ def geojson_features(df: DataFrame, geometry: str, properties: list[str]) -> Dat
     return df.select("provider", F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def write_geojson(features: DataFrame, path: str) -> None:
-    """Write one Feature per line of text, one ``provider=<name>`` folder per provider."""
-    features.write.mode("overwrite").partitionBy("provider").text(path)
-
-
-def geojson_feature_counts(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.schema("value string, provider string").text(path)
-    is_line = F.get_json_object("value", "$.geometry.type") == "LineString"
-    return back.groupBy("provider").agg(F.count_if(is_line).alias("features"))
+def write_geojson(features: DataFrame, path: str, providers: Sequence[str] = ()) -> dict[str, int]:
+    """Write one Feature per line of text, one ``provider=<name>`` folder per provider; returns their numbers as ``write_csv``."""
+    return _write(features, providers, lambda x: x.write.mode("overwrite").partitionBy("provider").text(path))
 
 
 def straight_line_features(clean: DataFrame) -> DataFrame:

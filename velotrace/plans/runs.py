@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velotrace.functions.time import epoch_date
 from velotrace.operators import reports
@@ -15,7 +17,9 @@ from velotrace.operators.dedupe import DEDUPED_COLUMNS, dedupe_polls
 from velotrace.plans import export
 from velotrace.plans.trips import CLEAN_TRIP_COLUMNS, STAGES, TripJob
 from velotrace.session import work_dir
-from velotrace.sources import feeds
+from velotrace.sources import feeds, zones
+from velotrace.sources import weather as stations
+from velotrace.tables import stored_rows
 
 TABULAR_REPORTS = ("bike_details", "daily_trips_weather", "neighborhood_od", "ward_od")
 REPORTS = TABULAR_REPORTS + ("straight_lines",)
@@ -41,76 +45,52 @@ def materialized_clean(job: TripJob) -> DataFrame:
     return job.clean.select(*CLEAN_TRIP_COLUMNS).checkpoint(eager=True)
 
 
-def write_outputs(job: TripJob, weather: DataFrame, out_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    """Write trips, route lines, straight lines and the four reports; return ``provider, output, rows``.
+def write_outputs(job: TripJob, weather: DataFrame, out_dir: str, clean: DataFrame | None = None) -> list[tuple[str, str, int]]:
+    """Write trips, straight lines, the four reports and, with router answers, route lines.
 
-    Counts are read back from the written files.
+    Returns provider, output and rows, for each provider that has any.
     """
-    spark = job.spark
     clean = clean if clean is not None else materialized_clean(job)
-    tables = {"clean_trips": clean, **build_reports(clean, weather)}
-    counts = []
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        export.write_csv(df, path)
-        counts.append(export.csv_row_counts(spark, path).withColumn("output", F.lit(name)))
-    for name, features in (("straight_lines", export.straight_line_features(clean)),
-                           ("route_lines", export.route_line_features(job.route_lines))):
-        path = f"{out_dir}/{name}"
-        export.write_geojson(features, path)
-        counts.append(export.geojson_feature_counts(spark, path).withColumnRenamed("features", "rows")
-                      .withColumn("output", F.lit(name)))
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result.select("provider", "output", F.col("rows").cast("bigint"))
+    providers = export.providers_of(clean)
+    written = {name: export.write_csv(df, f"{out_dir}/{name}", providers)
+               for name, df in {"clean_trips": clean, **build_reports(clean, weather)}.items()}
+    written["straight_lines"] = export.write_geojson(
+        export.straight_line_features(clean.select(*CLEAN_TRIP_COLUMNS)), f"{out_dir}/straight_lines", providers)
+    if job.responses is not None:
+        written["route_lines"] = export.write_geojson(
+            export.route_line_features(job.route_lines), f"{out_dir}/route_lines", providers)
+    return [(p, name, n) for name, rows in written.items() for p, n in rows.items()]
 
 
 def report_suite(job: TripJob, weather: DataFrame, out_dir: str) -> DataFrame:
     """Compute clean trips once, write the five reports, return ``report, rows``."""
-    spark = job.spark
     clean = materialized_clean(job)
-    rows = {}
-    for name, df in build_reports(clean, weather).items():
-        path = f"{out_dir}/{name}"
-        export.write_csv(df, path)
-        rows[name] = export.csv_row_counts(spark, path).agg(F.sum("rows")).first()[0] or 0
-    path = f"{out_dir}/straight_lines"
-    export.write_geojson(export.straight_line_features(clean), path)
-    rows["straight_lines"] = export.geojson_feature_counts(spark, path).agg(F.sum("features")).first()[0] or 0
-    return spark.createDataFrame([(r, int(rows[r])) for r in REPORTS], "report string, rows bigint")
+    providers = export.providers_of(clean)
+    rows = {name: export.write_csv(df, f"{out_dir}/{name}", providers) for name, df in build_reports(clean, weather).items()}
+    rows["straight_lines"] = export.write_geojson(export.straight_line_features(clean), f"{out_dir}/straight_lines", providers)
+    return job.spark.createDataFrame([(r, sum(rows[r].values())) for r in REPORTS], "report string, rows bigint")
 
 
 def csv_export(job: TripJob, weather: DataFrame, out_dir: str) -> DataFrame:
     """Write trips and the four tabular reports as CSV; return ``provider, output, header, rows``."""
-    spark = job.spark
     clean = materialized_clean(job)
-    tables = {"clean_trips": clean, **build_reports(clean, weather)}
-    parts = []
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        export.write_csv(df, path)
+    providers = export.providers_of(clean)
+    out = []
+    for name, df in {"clean_trips": clean, **build_reports(clean, weather)}.items():
         header = ",".join(c for c in df.columns if c != "provider")
-        parts.append(export.csv_row_counts(spark, path).select(
-            "provider", F.lit(name).alias("output"), F.lit(header).alias("header"), F.col("rows").cast("bigint")))
-    result = parts[0]
-    for more in parts[1:]:
-        result = result.unionByName(more)
-    return result
+        out += [(p, name, header, n) for p, n in export.write_csv(df, f"{out_dir}/{name}", providers).items()]
+    return job.spark.createDataFrame(out, "provider string, output string, header string, rows bigint")
 
 
 def geojson_export(job: TripJob, out_dir: str) -> DataFrame:
     """Write route lines and straight lines as GeoJSON; return ``provider, output, features``."""
-    spark = job.spark
     clean = materialized_clean(job)
-    parts = []
+    providers = export.providers_of(clean)
+    out = []
     for name, features in (("route_lines", export.route_line_features(job.route_lines)),
                            ("straight_lines", export.straight_line_features(clean))):
-        path = f"{out_dir}/{name}"
-        export.write_geojson(features, path)
-        parts.append(export.geojson_feature_counts(spark, path).select(
-            "provider", F.lit(name).alias("output"), F.col("features").cast("bigint")))
-    return parts[0].unionByName(parts[1])
+        out += [(p, name, n) for p, n in export.write_geojson(features, f"{out_dir}/{name}", providers).items()]
+    return job.spark.createDataFrame(out, "provider string, output string, features bigint")
 
 
 def stage_row_counts(job: TripJob) -> DataFrame:
@@ -138,19 +118,13 @@ def merge_observations(spark: SparkSession, archive_path: str, new_rows: DataFra
     work_dir(spark)
     incoming = archive_rows(new_rows.select(*DEDUPED_COLUMNS))
     touched = incoming.select("provider", "date").distinct()
-    try:
-        days = [r.date for r in touched.select("date").distinct().collect()]  # at most one row for each calendar day
-        stored = spark.read.parquet(archive_path).filter(F.col("date").isin(days))
-        stored = stored.join(touched, ["provider", "date"], "left_semi").select(*DEDUPED_COLUMNS, "date")
-        combined = stored.unionByName(incoming)
-    except Exception as err:  # no archive yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        combined = incoming
-    merged = archive_rows(dedupe_polls(combined)).checkpoint(eager=True)
+    days = [r.date for r in touched.select("date").distinct().collect()]  # at most one row for each calendar day
+    stored = stored_rows(spark, archive_path, incoming.schema).filter(F.col("date").isin(days))
+    combined = stored.join(touched, ["provider", "date"], "left_semi").unionByName(incoming)
+    merged = archive_rows(dedupe_polls(combined)).hint("rebalance", "provider", "date").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "date").parquet(archive_path))
-    return spark.read.parquet(archive_path).select(*DEDUPED_COLUMNS)
+    return stored_rows(spark, archive_path, merged.schema).select(*DEDUPED_COLUMNS)
 
 
 # -- stored trips table ---------------------------------------------------------------------------
@@ -176,18 +150,9 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
     """
     work_dir(spark)
     cols = [c for c in run_trips.columns if c != "trip_id"]
-    incoming = _trip_partitioned(run_trips.select(*cols)).checkpoint(eager=True)
+    incoming = _trip_partitioned(run_trips.select(*cols)).hint("rebalance", "provider", "date").checkpoint(eager=True)
     new_parts = incoming.groupBy("provider", "date").agg(_fingerprint(cols).alias("f"))
-    try:
-        stored = spark.read.parquet(table_path)
-        old_parts = stored.groupBy("provider", "date").agg(_fingerprint(cols).alias("g"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        old_parts = None
-    if old_parts is None:
-        incoming.write.mode("overwrite").partitionBy("provider", "date").parquet(table_path)
-        return spark.read.parquet(table_path)
+    old_parts = stored_rows(spark, table_path, incoming.schema).groupBy("provider", "date").agg(_fingerprint(cols).alias("g"))
     diff = new_parts.join(old_parts, ["provider", "date"], "full_outer")
     changed = diff.filter(F.col("f").isNull() | F.col("g").isNull() | (F.col("f") != F.col("g")))
     changed = changed.select("provider", "date", F.col("f").isNull().alias("vanished")).checkpoint(eager=True)
@@ -195,17 +160,7 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
     (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "date").parquet(table_path))
     _drop_partitions(spark, table_path, changed.filter("vanished").select("provider", "date"))
-    return spark.read.parquet(table_path)
-
-
-def _stored_trips(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The stored trips table, or None before its first rows."""
-    try:
-        return spark.read.parquet(table_path)
-    except Exception as err:
-        if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            return None
-        raise
+    return stored_rows(spark, table_path, incoming.schema)
 
 
 def _drop_partitions(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
@@ -243,16 +198,14 @@ def rebuild_trip_partitions(spark: SparkSession, table_path: str, job: TripJob,
     work_dir(spark)
     sub = TripJob(trips_for_dates(job.observations, d1, d2), job.polygons, job.responses)
     rows = sub.clean.filter(F.to_date("timestamp_start").between(F.lit(d1), F.lit(d2)))
-    rows = _trip_partitioned(rows.drop("trip_id")).checkpoint(eager=True)
+    rows = _trip_partitioned(rows.drop("trip_id")).hint("rebalance", "provider", "date").checkpoint(eager=True)
     in_range = F.col("date").between(F.lit(d1), F.lit(d2))
-    emptied = None
-    if (old := _stored_trips(spark, table_path)) is not None:
-        emptied = old.filter(in_range).select("provider", "date").distinct().join(
-            rows.select("provider", "date").distinct(), ["provider", "date"], "left_anti").checkpoint(eager=True)
+    old = stored_rows(spark, table_path, rows.schema).filter(in_range)
+    emptied = old.select("provider", "date").distinct().join(  # days whose trips are all gone
+        rows.select("provider", "date").distinct(), ["provider", "date"], "left_anti").checkpoint(eager=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "date").parquet(table_path))
-    if emptied is not None:  # days whose trips are all gone
-        _drop_partitions(spark, table_path, emptied)
+    _drop_partitions(spark, table_path, emptied)
     return spark.read.schema(rows.schema).parquet(table_path).filter(in_range).drop("date")
 
 
@@ -268,27 +221,22 @@ def ingest_new_files(spark: SparkSession, feed_files: DataFrame, archive_path: s
     """
     work_dir(spark)
     ledger_path, run = f"{archive_path}/_files", uuid.uuid4().hex
-    try:
-        seen = spark.read.parquet(ledger_path)
-        todo = feeds.json_files(feed_files).join(seen, "file_name", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        todo = feeds.json_files(feed_files)
+    ledger = StructType().add("file_name", "string").add("run", "string")
+    todo = feeds.json_files(feed_files).join(stored_rows(spark, ledger_path, ledger), "file_name", "left_anti")
     parsed = feeds.parse_snapshots(todo).checkpoint(eager=True)
     rows = feeds.normalize_fields(feeds.snapshot_flatten(parsed)).select(*feeds.OBSERVATION_COLUMNS, "file_name")
     rejected = feeds.rejected_snapshots(parsed)
     handled = parsed.select("file_name", F.lit(run).alias("run"))
 
     def added(df: DataFrame, name: str, *by: str) -> DataFrame:
-        df = df.withColumn("run", F.lit(run))
+        df = df.withColumn("run", F.lit(run)).hint("rebalance", *by)
         df.write.mode("append").partitionBy("run", *by).parquet(f"{archive_path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{archive_path}/{name}")
 
     archived = added(archive_rows(rows), "observations", "provider", "date")
     refused = added(rejected, "rejected")
     handled.write.mode("append").parquet(ledger_path)
-    finished = spark.read.schema(handled.schema).parquet(ledger_path).select("run").distinct()
+    finished = stored_rows(spark, ledger_path, ledger).select("run").distinct()
     return (archived.join(finished, "run", "left_semi").select(*feeds.OBSERVATION_COLUMNS),
             refused.join(finished, "run", "left_semi").select(*rejected.columns))
 
@@ -297,19 +245,17 @@ def provider_outputs(spark: SparkSession, observations: DataFrame, feed_files: D
                      responses: DataFrame, weather: DataFrame, out_dir: str) -> DataFrame:
     """Ingest new feed files, extend the observations, compute and write every output.
 
-    Returns ``provider, output, rows``; rows are counted from the written files, and
-    ``observations`` counts the rows ingested from the feed files into the archive.
+    Returns ``provider, output, rows``; ``observations`` counts the rows ingested from the
+    feed files into the archive.
     """
     new_rows, rejected = ingest_new_files(spark, feed_files, f"{out_dir}/archive")
     base = observations.select(*feeds.OBSERVATION_COLUMNS)
     job = TripJob(base.unionByName(new_rows), polygons, responses)
     written = write_outputs(job, weather, out_dir)
-    ingest_counts = (
-        new_rows.groupBy("provider").agg(F.count(F.lit(1)).alias("rows")).withColumn("output", F.lit("observations"))
-        .unionByName(rejected.groupBy("provider").agg(F.count(F.lit(1)).alias("rows"))
-                     .withColumn("output", F.lit("rejected_files")))
-    )
-    return written.unionByName(ingest_counts.select("provider", "output", F.col("rows").cast("bigint")))
+    ingested = (new_rows.select("provider", F.lit("observations").alias("output"))
+                .unionByName(rejected.select("provider", F.lit("rejected_files").alias("output")))
+                .groupBy("provider", "output").agg(F.count("*").alias("rows")))
+    return spark.createDataFrame(written, ingested.schema).unionByName(ingested)
 
 
 def provider_run(spark: SparkSession, provider: str, observations: DataFrame, feed_files: DataFrame,
@@ -357,3 +303,29 @@ def all_providers_run(spark: SparkSession, observations: DataFrame, feed_files:
     rows = [(p, o, int(got.get((p, o), 0))) for p in providers if p not in failed for o in OUTPUTS]
     rows += [(p, "failed", 0) for p in failed]
     return spark.createDataFrame(rows, "provider string, output string, rows bigint")
+
+
+# -- runs from raw files --------------------------------------------------------------------------
+
+ZONE_LAYERS = ("service_area", "neighborhoods", "wards")
+
+
+def raw_files_run(spark: SparkSession, feeds_dir: str, zones_dir: str, weather_csv: str, out_dir: str,
+                  extra: tuple[str, ...] = ("fw",)) -> DataFrame:
+    """The whole job for all providers from raw files alone, for a city without a router.
+
+    ``feeds_dir`` holds feed files as ``<provider>/<kind>/<name>.json``, ``zones_dir`` a GeoJSON file
+    ``<layer>.geojson`` for each of ``ZONE_LAYERS``. Every trip's distance is that of the straight
+    line. ``extra`` names vehicle fields of single providers to carry to both ends of a
+    trip, null for the others. Writes the clean trips and the four reports as CSV, straight lines as
+    GeoJSON and rejected feed files with their reason; returns the clean trips.
+    """
+    work_dir(spark)
+    parsed = feeds.parse_snapshots(feeds.read_feed_folder(spark, feeds_dir)).checkpoint(eager=True)
+    feeds.rejected_snapshots(parsed).write.mode("overwrite").option("header", True).csv(f"{out_dir}/rejected_files")
+    polls = feeds.normalize_fields(feeds.snapshot_flatten(parsed), extra).where(F.col("bike_id").isNotNull())
+    features = [zones.read_geojson_features(spark, f"{zones_dir}/{layer}.geojson", layer) for layer in ZONE_LAYERS]
+    job = TripJob(polls, zones.polygon_scan(reduce(DataFrame.unionByName, features)), extra=extra, fill_unrouted=True)
+    clean = job.clean.checkpoint(eager=True)
+    write_outputs(job, stations.weather_scan(stations.read_weather_csv(spark, weather_csv)), out_dir, clean)
+    return clean.drop("time")

@@ -31,6 +31,7 @@ from velotrace.operators.trip_ids import assign_trip_ids
 from velotrace.session import work_dir
 from velotrace.sources import routes as route_src
 from velotrace.sources.zones import service_area
+from velotrace.tables import observed
 
 CLEAN_TRIP_COLUMNS = (
     "provider", "trip_id", "bike_id", "timestamp_start", "timestamp_end", "lat_start", "lon_start",
@@ -46,17 +47,22 @@ class TripJob:
 
     ``observations`` has the observation columns; ``polygons`` is the output of
     ``polygon_scan``; ``responses`` holds stored router answers (may be None), of which
-    those for ``profile`` (car, bike or foot) count.
+    those for ``profile`` (car, bike or foot) count. ``extra`` names further observation
+    columns, such as fields of a single provider, to carry to both ends of a trip. With
+    ``fill_unrouted``, trips without a routed distance get the straight line's.
     """
 
     def __init__(self, observations: DataFrame, polygons: DataFrame, responses: DataFrame | None = None,
-                 audit: bool = False, profile: str = ROUTING_PROFILE):
+                 audit: bool = False, profile: str = ROUTING_PROFILE, extra: tuple[str, ...] = (),
+                 fill_unrouted: bool = False):
         self.spark = observations.sparkSession
         self.observations = observations
         self.polygons = polygons
         self.responses = responses
         self.audit = audit
         self.profile = profile
+        self.extra = extra
+        self.fill_unrouted = fill_unrouted
         self.observed: dict[str, Observation] = {}
 
     def _observe(self, name: str, df: DataFrame, metric=None) -> DataFrame:
@@ -70,12 +76,12 @@ class TripJob:
     @cached_property
     def deduped(self) -> DataFrame:
         obs = self._observe("observations", self.observations)
-        return self._observe("deduped", dedupe_polls(obs))
+        return self._observe("deduped", dedupe_polls(obs, self.extra))
 
     @cached_property
     def trips(self) -> DataFrame:
         """Inferred trips with ``seq``, materialized once in the shared checkpoint folder."""
-        inferred = infer_trips(self.deduped)
+        inferred = infer_trips(self.deduped, self.extra)
         if self.audit:
             inferred = self._observe("trips", inferred)
         work_dir(self.spark)
@@ -137,7 +143,9 @@ class TripJob:
         return self.responses
 
     def with_routes(self, df: DataFrame) -> DataFrame:
-        """Left-join the profile's routed ``distance_m, time_ms`` on the exact end points."""
+        """Left-join the profile's routed ``distance_m, time_ms`` on the exact end points; null without stored answers."""
+        if self.responses is None:
+            return df.withColumns({"distance_m": F.lit(None).cast("double"), "time_ms": F.lit(None).cast("bigint")})
         details = (self.route_details.filter(F.col("vehicle") == self.profile)
                    .select(*route_src.END_POINTS, "distance_m", "time_ms"))
         return df.join(details, list(route_src.END_POINTS), "left")
@@ -158,8 +166,9 @@ class TripJob:
     def enriched(self) -> DataFrame:
         df = enrich.classify(self.routed)
         df = self.with_zones(df)
-        # The straight-line length is only evaluated where the router answered 0 m.
-        feet = enrich.distance_ft(F.col("distance_m"), geo.geodesic_m("lat_start", "lon_start", "lat_end", "lon_end"))
+        # The straight-line length is only evaluated where the router answered 0 m, or nothing if such trips are filled.
+        metres = F.coalesce("distance_m", F.lit(0.0)) if self.fill_unrouted else F.col("distance_m")
+        feet = enrich.distance_ft(metres, geo.geodesic_m("lat_start", "lon_start", "lat_end", "lon_end"))
         return (
             df.withColumn("distance", feet)
             .withColumn("speed_mph", enrich.speed_mph(F.col("distance"), F.col("duration_min")))
@@ -176,13 +185,13 @@ class TripJob:
             battery_fraction("battery_end").alias("battery_end"),
             "neighborhood_start", "neighborhood_end", "ward_start", "ward_end",
             "type", "duration_s", "duration_min", "distance",
-            F.col("time_ms").alias("time"), "speed_mph",
+            F.col("time_ms").alias("time"), "speed_mph", *[f"{n}_{end}" for n in self.extra for end in ("start", "end")],
         )
         return self._observe("clean", df)
 
     def stage_counts(self) -> dict[str, int]:
         """Row counts per stage, read from the observations after the job has run."""
-        counts = {name: int(self.observed[name].get["rows"]) for name in self.observed}
+        counts = {name: int(observed(counted).get("rows", 0)) for name, counted in self.observed.items()}
         counts["endpoints"] = 2 * counts["trips"]
         return {stage: counts[stage] for stage in STAGES}
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velotrace.functions.time import epoch_date
+from velotrace.schemas import OBSERVATION
 from velotrace.sources import feeds
+from velotrace.tables import stored_rows
 
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,4 +64,5 @@ def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_d
 
 def ingested_observations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The observation rows written so far, with their source file."""
-    return spark.read.parquet(f"{out_dir}/observations").select(*feeds.OBSERVATION_COLUMNS, "file_name")
+    columns = [*feeds.OBSERVATION_COLUMNS, "file_name"]
+    return stored_rows(spark, f"{out_dir}/observations", StructType(OBSERVATION.fields).add("file_name", "string")).select(*columns)

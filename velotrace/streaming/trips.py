@@ -22,12 +22,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from velotrace.functions.time import epoch_date, epoch_hour
 from velotrace.operators.dedupe import DEDUPED_COLUMNS
 from velotrace.operators.movement import TRIP_COLUMNS, infer_trips
 from velotrace.plans import runs
 from velotrace.session import work_dir
+from velotrace.tables import stored_rows
 
 
 # How far before a batch's earliest row the recent archive partitions reach (rows arrive up to 72 h late).
@@ -44,6 +46,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+_TRIPS = StructType([StructField(name, kind) for name, kind in zip(TRIP_COLUMNS, (
+    *[StringType()] * 2, *[LongType()] * 2, *[DoubleType()] * 4, *[StringType()] * 2), strict=True)])
+_HOURLY = StructType().add("provider", "string").add("hour", "timestamp_ntz").add("trips", "long")
+
+
 class TripStream:
     """Micro-batch handler maintaining ``<root>/archive``, ``<root>/trips`` and, with an
     area layer, ``<root>/hourly`` (in-area trips per provider and hour of their end)."""
@@ -161,10 +168,10 @@ class TripStream:
         runs._drop_partitions(spark, self.hourly_path, emptied)
 
     def trips(self) -> DataFrame:
-        return self.spark.read.parquet(self.trips_path).select(*TRIP_COLUMNS)
+        return stored_rows(self.spark, self.trips_path, _TRIPS).select(*TRIP_COLUMNS)
 
     def hourly(self) -> DataFrame:
-        return self.spark.read.parquet(self.hourly_path).select("provider", "hour", "trips")
+        return stored_rows(self.spark, self.hourly_path, _HOURLY)
 
 
 def run_trip_stream(stream: DataFrame, state: TripStream, checkpoint_dir: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = ("observations", "feed_files", "route_responses", "zone_features", "weather_daily")
 
@@ -10,3 +12,23 @@ TABLES = ("observations", "feed_files", "route_responses", "zone_features", "wea
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored Parquet table; without rows if nothing, or nothing but an empty table, was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def observed(counts: Observation) -> dict[str, int]:
+    """What was counted while a job ran; nothing if its plan came down to an empty table."""
+    try:
+        return counts.get
+    except Exception as err:
+        if "assertion failed" not in str(err):
+            raise
+        return {}
