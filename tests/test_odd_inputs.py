@@ -89,15 +89,14 @@ def test_csv_keeps_text_as_it_is_and_empty_tables_count_no_rows(spark):
     text = '  a "quoted", label\nwith two lines '
     df = spark.createDataFrame([(text, "p")], "label string, provider string")
     path = fresh_dir(spark, "csv")
-    export.write_csv(df, path)
+    assert export.write_csv(df, path, ["o", "p"]) == {"p": 1}
     back = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
-    assert back.first().label == text
-    assert [tuple(r) for r in export.csv_row_counts(spark, path).collect()] == [("p", 1)]
-    empty = fresh_dir(spark, "csv")
-    export.write_csv(df.limit(0), empty)
-    assert export.csv_row_counts(spark, empty).count() == 0
-    export.write_geojson(df.select("provider", F.col("label").alias("value")).limit(0), empty + "-lines")
-    assert export.geojson_feature_counts(spark, empty + "-lines").count() == 0
+    assert back.first().label == text and back.count() == 1
+    for providers in ([], ["p"]):
+        assert export.write_csv(df.limit(0), fresh_dir(spark, "csv"), providers) == {}
+        lines = df.select("provider", F.col("label").alias("value"))
+        assert export.write_geojson(lines.limit(0), fresh_dir(spark, "lines"), providers) == {}
+        assert export.write_geojson(lines, fresh_dir(spark, "lines"), providers) == dict.fromkeys(providers, 1)
 
 
 def test_scaling_a_predictor_only_scales_its_coefficient(spark):
@@ -146,4 +145,4 @@ def test_days_without_trips_leave_the_table(spark):
             assert rebuilt.count() == len(kept)
     finally:
         runs.TripJob = original
-    assert sorted(r.date.day for r in spark.read.parquet(path).collect()) == [3, 9]
+    assert sorted(r.date.day for r in runs.stored_trips(spark, path, spark.read.parquet(path).schema).collect()) == [3, 9]

@@ -18,6 +18,7 @@ CASES = {
     "join_route_details": plan_sql.JOIN_ROUTE_DETAILS,
     "route_lines": plan_sql.ROUTE_LINES,
     "route_requests": plan_sql.ROUTE_REQUESTS,
+    "incremental_reports": plan_sql.INCREMENTAL_REPORTS,
 }
 
 

@@ -468,6 +468,30 @@ def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                load(spark, tables_dir, "route_responses"), _weather(spark, tables_dir), fresh_dir(spark, "runs"))
 
 
+def incremental_reports(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-09") -> DataFrame:
+    """The four tabular reports after two runs, each of which adds its own days of trips only.
+
+    Also written as CSV with headers, one folder per provider.
+    """
+    from velotrace.plans import daily_reports, export
+    store, out = _out(spark, None, "daily-results"), _out(spark, None, "reports")
+    clean = _materialized(_job(spark, tables_dir).clean)
+    early = F.to_date("timestamp_start") < F.lit(cutoff).cast("date")
+    for days in (early, ~early):
+        daily_reports.add_days(spark, store, clean.where(days))
+    current = daily_reports.current_reports(spark, store, _weather(spark, tables_dir))
+    for name, report in current.items():
+        export.write_csv(report, f"{out}/{name}")
+    return daily_reports.one_table(current)
+
+
+def vehicle_odometer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every clean trip with a distance, and what its vehicle has covered so far; also written as CSV per provider."""
+    job = TripJob(load(spark, tables_dir, "observations"), zones.polygon_scan(load(spark, tables_dir, "zone_features")),
+                  load(spark, tables_dir, "route_responses"), fill_unrouted=True)
+    return _csv_report(reports.vehicle_odometer(job.measured), out_dir, "odometer")
+
+
 def id_rotation_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old and new ids of the same vehicle, over all feeds, those with rotating vehicle ids included."""
     from velotrace.operators.linking import link_rotated_ids

@@ -90,6 +90,14 @@ def origin_destination(clean: DataFrame, start: str, end: str) -> DataFrame:
     return pairs.withColumn("percent", F.col("count") / F.sum("count").over(origin))
 
 
+def vehicle_odometer(measured: DataFrame) -> DataFrame:
+    """Each trip's distance in feet, whether a router measured it, and the vehicle's total up to and including it."""
+    so_far = Window.partitionBy("provider", "bike_id").orderBy("epoch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return measured.select(
+        "provider", "trip_id", "bike_id", epoch_to_ntz("epoch_start").alias("timestamp_start"), "distance",
+        (F.coalesce("distance_m", F.lit(0.0)) != 0).alias("routed"), "speed_mph", F.sum("distance").over(so_far).alias("odometer"))
+
+
 def daily_active_vehicles(observations: DataFrame) -> DataFrame:
     """Distinct vehicle ids per provider and UTC day."""
     return observations.groupBy("provider", epoch_date("epoch_s").alias("date")).agg(

@@ -110,3 +110,11 @@ SELECT provider, trip_id, CAST(timestamp_start AS DATE) AS date,
   strftime(CAST(timestamp_start AS DATE), '%-m/%-d/%Y') AS date_text
 FROM ({CLEAN_CORE})
 """
+
+INCREMENTAL_REPORTS = f"""
+SELECT 'bike_details' AS report, provider, bike_id AS name, CAST(NULL AS VARCHAR) AS to_name, trips_count AS count,
+  CAST(NULL AS DOUBLE) AS percent, charges_count, min_date, max_date FROM ({BIKE_DETAILS})
+UNION ALL SELECT 'daily_trips_weather', provider, strftime(date, '%Y-%m-%d'), NULL, count, NULL, NULL, NULL, NULL FROM ({DAILY_TRIPS_WEATHER})
+UNION ALL SELECT 'neighborhood_od', provider, neighborhood_start, neighborhood_end, count, percent, NULL, NULL, NULL FROM ({NEIGHBORHOOD_OD})
+UNION ALL SELECT 'ward_od', provider, ward_start, ward_end, count, percent, NULL, NULL, NULL FROM ({WARD_OD})
+"""

@@ -19,7 +19,7 @@ from velotrace.plans.trips import CLEAN_TRIP_COLUMNS, STAGES, TripJob
 from velotrace.session import work_dir
 from velotrace.sources import feeds, zones
 from velotrace.sources import weather as stations
-from velotrace.tables import stored_rows
+from velotrace.tables import overwrite_days, stored_rows
 
 TABULAR_REPORTS = ("bike_details", "daily_trips_weather", "neighborhood_od", "ward_od")
 REPORTS = TABULAR_REPORTS + ("straight_lines",)
@@ -121,9 +121,8 @@ def merge_observations(spark: SparkSession, archive_path: str, new_rows: DataFra
     days = [r.date for r in touched.select("date").distinct().collect()]  # at most one row for each calendar day
     stored = stored_rows(spark, archive_path, incoming.schema).filter(F.col("date").isin(days))
     combined = stored.join(touched, ["provider", "date"], "left_semi").unionByName(incoming)
-    merged = archive_rows(dedupe_polls(combined)).hint("rebalance", "provider", "date").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider", "date").parquet(archive_path))
+    merged = archive_rows(dedupe_polls(combined)).checkpoint(eager=True)
+    overwrite_days(merged, archive_path)
     return stored_rows(spark, archive_path, merged.schema).select(*DEDUPED_COLUMNS)
 
 
@@ -150,27 +149,19 @@ def upsert_trips(spark: SparkSession, table_path: str, run_trips: DataFrame) ->
     """
     work_dir(spark)
     cols = [c for c in run_trips.columns if c != "trip_id"]
-    incoming = _trip_partitioned(run_trips.select(*cols)).hint("rebalance", "provider", "date").checkpoint(eager=True)
+    incoming = _trip_partitioned(run_trips.select(*cols)).checkpoint(eager=True)
     new_parts = incoming.groupBy("provider", "date").agg(_fingerprint(cols).alias("f"))
-    old_parts = stored_rows(spark, table_path, incoming.schema).groupBy("provider", "date").agg(_fingerprint(cols).alias("g"))
+    old_parts = stored_trips(spark, table_path, incoming.schema).groupBy("provider", "date").agg(_fingerprint(cols).alias("g"))
     diff = new_parts.join(old_parts, ["provider", "date"], "full_outer")
     changed = diff.filter(F.col("f").isNull() | F.col("g").isNull() | (F.col("f") != F.col("g")))
-    changed = changed.select("provider", "date", F.col("f").isNull().alias("vanished")).checkpoint(eager=True)
-    rewrite = incoming.join(changed.filter(~F.col("vanished")), ["provider", "date"], "left_semi")
-    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider", "date").parquet(table_path))
-    _drop_partitions(spark, table_path, changed.filter("vanished").select("provider", "date"))
-    return stored_rows(spark, table_path, incoming.schema)
+    changed = changed.select("provider", "date").checkpoint(eager=True)
+    overwrite_days(incoming.join(changed, ["provider", "date"], "left_semi"), table_path, changed)
+    return stored_trips(spark, table_path, incoming.schema)
 
 
-def _drop_partitions(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
-    """Delete partition folders of a table this module writes whose rows all vanished."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for row in parts.toLocalIterator():
-        provider = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(row["provider"])
-        p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/provider={provider}/date={row['date']}")
-        p.getFileSystem(conf).delete(p, True)
+def stored_trips(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The rows of a stored trips table; a day whose trips are all gone has only a row without a vehicle."""
+    return stored_rows(spark, table_path, schema).where(F.col("bike_id").isNotNull())
 
 
 def trips_for_dates(job_observations: DataFrame, d1: dt.date, d2: dt.date) -> DataFrame:
@@ -198,15 +189,11 @@ def rebuild_trip_partitions(spark: SparkSession, table_path: str, job: TripJob,
     work_dir(spark)
     sub = TripJob(trips_for_dates(job.observations, d1, d2), job.polygons, job.responses)
     rows = sub.clean.filter(F.to_date("timestamp_start").between(F.lit(d1), F.lit(d2)))
-    rows = _trip_partitioned(rows.drop("trip_id")).hint("rebalance", "provider", "date").checkpoint(eager=True)
+    rows = _trip_partitioned(rows.drop("trip_id")).checkpoint(eager=True)
     in_range = F.col("date").between(F.lit(d1), F.lit(d2))
-    old = stored_rows(spark, table_path, rows.schema).filter(in_range)
-    emptied = old.select("provider", "date").distinct().join(  # days whose trips are all gone
-        rows.select("provider", "date").distinct(), ["provider", "date"], "left_anti").checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider", "date").parquet(table_path))
-    _drop_partitions(spark, table_path, emptied)
-    return spark.read.schema(rows.schema).parquet(table_path).filter(in_range).drop("date")
+    stored = stored_trips(spark, table_path, rows.schema).filter(in_range).select("provider", "date").distinct().checkpoint(eager=True)
+    overwrite_days(rows, table_path, stored)
+    return stored_trips(spark, table_path, rows.schema).filter(in_range).drop("date")
 
 
 # -- provider runs ------------------------------------------------------------------------------

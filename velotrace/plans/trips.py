@@ -163,9 +163,9 @@ class TripJob:
 
     # -- the clean table -----------------------------------------------------------------------
     @cached_property
-    def enriched(self) -> DataFrame:
+    def measured(self) -> DataFrame:
+        """In-area trips with their class, routed times, distance in feet and speed."""
         df = enrich.classify(self.routed)
-        df = self.with_zones(df)
         # The straight-line length is only evaluated where the router answered 0 m, or nothing if such trips are filled.
         metres = F.coalesce("distance_m", F.lit(0.0)) if self.fill_unrouted else F.col("distance_m")
         feet = enrich.distance_ft(metres, geo.geodesic_m("lat_start", "lon_start", "lat_end", "lon_end"))
@@ -174,6 +174,10 @@ class TripJob:
             .withColumn("speed_mph", enrich.speed_mph(F.col("distance"), F.col("duration_min")))
         )
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return self.with_zones(self.measured)
+
     @cached_property
     def clean(self) -> DataFrame:
         df = self.enriched.select(

@@ -13,9 +13,10 @@ Reads stay bounded: the last poll before ``m`` is looked up in the date partitio
 of a lookback window, and in older partitions only for vehicles whose first poll
 (kept in a small per-vehicle table) lies before that window.
 
-Replaying a batch after a failure repeats the same steps with the same result, and
-the stream checkpoint records which input has been consumed. Optionally the job
-keeps an hourly count of in-area trips, recomputed for the hours whose trips changed.
+A batch that stopped between any two of these writes is run again with the same number and
+ends with the same tables: before a batch touches trips, it notes the days that it is going to
+change, and a rerun recounts those as well. Optionally the job keeps an hourly count of
+in-area trips, recomputed for the days whose trips changed.
 """
 
 from __future__ import annotations
@@ -29,25 +30,17 @@ from velotrace.operators.dedupe import DEDUPED_COLUMNS
 from velotrace.operators.movement import TRIP_COLUMNS, infer_trips
 from velotrace.plans import runs
 from velotrace.session import work_dir
-from velotrace.tables import stored_rows
+from velotrace.tables import overwrite_days, stored_rows
 
 
 # How far before a batch's earliest row the recent archive partitions reach (rows arrive up to 72 h late).
 DEFAULT_LOOKBACK_S = 4 * 86400
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        # A table written without rows has no file to take a schema from.
-        if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            return None
-        raise
-
-
 _TRIPS = StructType([StructField(name, kind) for name, kind in zip(TRIP_COLUMNS, (
-    *[StringType()] * 2, *[LongType()] * 2, *[DoubleType()] * 4, *[StringType()] * 2), strict=True)])
+    *[StringType()] * 2, *[LongType()] * 2, *[DoubleType()] * 4, *[StringType()] * 2), strict=True)]).add(
+    "in_area", "boolean").add("date", "date")
+_VEHICLES = StructType().add("provider", "string").add("bike_id", "string").add("first_s", "long")
 _HOURLY = StructType().add("provider", "string").add("hour", "timestamp_ntz").add("trips", "long")
 
 
@@ -74,10 +67,6 @@ class TripStream:
     def hourly_path(self) -> str:
         return f"{self.root}/hourly"
 
-    @property
-    def vehicles_path(self) -> str:
-        return f"{self.root}/vehicles"
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new = batch.select(*DEDUPED_COLUMNS).checkpoint(eager=True)
@@ -85,7 +74,7 @@ class TripStream:
             return
         runs.merge_observations(spark, self.archive_path, new)
         touched = new.groupBy("provider", "bike_id").agg(F.min("epoch_s").alias("m")).checkpoint(eager=True)
-        first_seen = self._update_vehicles(touched)
+        first_seen = self._update_vehicles(touched, batch_id)
         m_min = touched.agg(F.min("m")).first()[0]
         horizon = m_min - self.lookback_s
 
@@ -108,39 +97,38 @@ class TripStream:
         rows = (archive.filter(F.col("date") >= epoch_date(F.lit(from_min)))
                 .join(scope, ["provider", "bike_id"]).filter(F.col("epoch_s") >= F.col("from_s")))
         fresh = infer_trips(rows.select(*DEDUPED_COLUMNS)).select(*TRIP_COLUMNS)
-        fresh = self._with_area(fresh).withColumn("date", epoch_date("epoch_end"))
+        fresh = self._with_area(fresh).withColumn("date", epoch_date("epoch_end")).checkpoint(eager=True)
 
-        stored = _read_or_none(spark, self.trips_path)
-        if stored is None:
-            fresh.write.mode("overwrite").partitionBy("provider", "date").parquet(self.trips_path)
-            self._refresh_hourly(fresh.select("provider", "epoch_end"))
-            return
-        stored = stored.filter(F.col("date") >= epoch_date(F.lit(m_min)))
+        stored = self._stored_trips().filter(F.col("date") >= epoch_date(F.lit(m_min)))
         stale = stored.join(scope.select("provider", "bike_id", "m"), ["provider", "bike_id"]).filter(
             F.col("epoch_end") >= F.col("m")).drop("m")
-        parts = (fresh.select("provider", "date").unionByName(stale.select("provider", "date"))
-                 .distinct().checkpoint(eager=True))
-        changed_ends = (stale.select("provider", "epoch_end").unionByName(fresh.select("provider", "epoch_end"))
-                        .checkpoint(eager=True))
-        kept = (stored.join(parts, ["provider", "date"], "left_semi")
+        days = fresh.select("provider", "date").unionByName(stale.select("provider", "date")).distinct()
+        days = self._noted("changed-days", days, batch_id).distinct().checkpoint(eager=True)
+        kept = (stored.join(days, ["provider", "date"], "left_semi")
                 .join(stale.select("provider", "bike_id", "epoch_start"), ["provider", "bike_id", "epoch_start"],
                       "left_anti"))
         rewritten = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("provider", "date").parquet(self.trips_path))
-        emptied = parts.join(rewritten.select("provider", "date").distinct(), ["provider", "date"], "left_anti")
-        runs._drop_partitions(spark, self.trips_path, emptied)
-        self._refresh_hourly(changed_ends)
-
-    def _update_vehicles(self, touched: DataFrame) -> DataFrame:
-        """Keep ``<root>/vehicles``: each vehicle's first poll time; returns the updated table."""
-        spark = self.spark
-        seen = _read_or_none(spark, self.vehicles_path)
-        incoming = touched.select("provider", "bike_id", F.col("m").alias("first_s"))
-        merged = incoming if seen is None else seen.unionByName(incoming)
-        merged = merged.groupBy("provider", "bike_id").agg(F.min("first_s").alias("first_s")).checkpoint(eager=True)
-        merged.write.mode("overwrite").partitionBy("provider").parquet(self.vehicles_path)
-        return merged
+        overwrite_days(rewritten, self.trips_path, days)
+        self._refresh_hourly(days)
+
+    def _stored_trips(self) -> DataFrame:
+        return stored_rows(self.spark, self.trips_path, _TRIPS).where(F.col("bike_id").isNotNull())
+
+    def _noted(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add rows to this batch's notes; returns all of them, those of a run of the batch that stopped included."""
+        path = f"{self.root}/{name}/batch={batch_id}"
+        rows.write.mode("append").parquet(path)
+        return stored_rows(self.spark, path, rows.schema)
+
+    def _update_vehicles(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """First poll time of the touched vehicles. Batches only add what is new about a vehicle to ``<root>/vehicles``."""
+        key = ["provider", "bike_id"]
+        seen = stored_rows(self.spark, f"{self.root}/vehicles", _VEHICLES).join(touched, key, "left_semi")
+        first = seen.groupBy(*key).agg(F.min("first_s").alias("first_s"))
+        both = touched.join(first, key, "left").select(*key, "m", "first_s").checkpoint(eager=True)
+        news = both.where(F.col("first_s").isNull() | (F.col("m") < F.col("first_s"))).select(*key, F.col("m").alias("first_s"))
+        self._noted("vehicles", news, batch_id)
+        return both.select(*key, F.least("m", "first_s").alias("first_s"))
 
     def _with_area(self, trips: DataFrame) -> DataFrame:
         if self.area is None:
@@ -149,29 +137,23 @@ class TripStream:
         df = self.area.contains(df, "lon_end", "lat_end", "_in_end")
         return df.withColumn("in_area", F.col("_in_start") & F.col("_in_end")).drop("_in_start", "_in_end")
 
-    def _refresh_hourly(self, changed_ends: DataFrame) -> None:
+    def _refresh_hourly(self, days: DataFrame) -> None:
         """Recount in-area trips for the (provider, day) partitions whose trips changed."""
         if self.area is None:
             return
-        spark = self.spark
-        days = changed_ends.select("provider", epoch_date("epoch_end").alias("date")).distinct().checkpoint(eager=True)
-        trips = spark.read.parquet(self.trips_path).join(days, ["provider", "date"], "left_semi")
         counts = (
-            trips.filter("in_area")
+            self._stored_trips().join(days, ["provider", "date"], "left_semi").filter("in_area")
             .groupBy("provider", "date", epoch_hour("epoch_end").alias("hour"))
             .agg(F.count(F.lit(1)).alias("trips"))
             .checkpoint(eager=True)
         )
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("provider", "date").parquet(self.hourly_path))
-        emptied = days.join(counts.select("provider", "date").distinct(), ["provider", "date"], "left_anti")
-        runs._drop_partitions(spark, self.hourly_path, emptied)
+        overwrite_days(counts, self.hourly_path, days)
 
     def trips(self) -> DataFrame:
-        return stored_rows(self.spark, self.trips_path, _TRIPS).select(*TRIP_COLUMNS)
+        return self._stored_trips().select(*TRIP_COLUMNS)
 
     def hourly(self) -> DataFrame:
-        return stored_rows(self.spark, self.hourly_path, _HOURLY)
+        return stored_rows(self.spark, self.hourly_path, _HOURLY).where(F.col("hour").isNotNull())
 
 
 def run_trip_stream(stream: DataFrame, state: TripStream, checkpoint_dir: str) -> None:
