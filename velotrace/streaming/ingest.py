@@ -65,4 +65,4 @@ def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_d
 def ingested_observations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The observation rows written so far, with their source file."""
     columns = [*feeds.OBSERVATION_COLUMNS, "file_name"]
-    return stored_rows(spark, f"{out_dir}/observations", StructType(OBSERVATION.fields).add("file_name", "string")).select(*columns)
+    return stored_rows(spark, f"{out_dir}/observations", StructType([*OBSERVATION.fields]).add("file_name", "string")).select(*columns)

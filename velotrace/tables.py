@@ -18,7 +18,7 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored Parquet table; without rows if nothing, or nothing but an empty table, was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)  # without other partition columns
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
