@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,86 +32,114 @@ _UNALIGNED = (0, 0, 0, 0, "", [], [])
 #: No token of either side spans a single space between two visible characters.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
-_KEPT_PIECES, _KEPT_CHARS = 200_000, 64
+_KEPT_PIECES, _KEPT_CHARS = 300_000, 64
+#: Links of a group up to this number are listed, those of larger groups counted.
+_LISTED_LINKS = 64
 #: A pair of ids is one number: the first id above these bits, the second below.
 _LOW_BITS = 32
 
 
 class Piece(NamedTuple):
-    """Tokens and links of a stretch of text; ``links`` counts them for each pair of ids."""
+    """Tokens and links of a stretch of text. ``pairs`` has an entry for each link, ``more`` counts for those of large groups."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: tuple[tuple[int, int], ...]
+    pairs: list[int]
+    more: dict[int, int]
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The groups of two id lists whose tokens end at these bytes; both end at the same byte."""
-    at_a = {end: i for i, end in enumerate(ends_a, 1)}
-    at_b = {end: i for i, end in enumerate(ends_b, 1)}
-    from_a = from_b = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        yield a[from_a : at_a[end]], b[from_b : at_b[end]]
-        from_a, from_b = at_a[end], at_b[end]
+def common_ends(ends_a: Iterable[int], ends_b: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+    """Bytes at which a token of each side ends, in order, with the number of tokens up to there on either side."""
+    at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
+    common = sorted(at_a.keys() & at_b.keys())
+    return zip(common, map(at_a.__getitem__, common), map(at_b.__getitem__, common), strict=True)
 
 
-class Aligner(dict):
-    """Maps stretches of text, each with the space before it, to their aligned tokens.
+class Aligner:
+    """Aligns the tokens of whole texts, each stretch between two single spaces once.
 
-    A stretch whose tokens don't spell it gives None.
+    Stretches are remembered up to a fixed number, since most of a corpus' words were seen before.
     """
 
     def __init__(self, byte_pair_file: str, piece_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self._tokens = vocabulary(byte_pair_file)
-        self._encoder = BytePairEncoder(self._tokens, special=False)
+        tokens = vocabulary(byte_pair_file)
+        self._encoder, self._sizes = BytePairEncoder(tokens, special=False), tokens.sizes
         self._pieces = SentencePieceProcessor(model_file=piece_file)
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
         self._bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(x)) else x.replace("▁", " ").encode() for x in names]
-
-    def _aligned(self, text: str) -> Piece | None:
-        spaced = f" {text}"
-        a = memoryview(self._encoder.encode(spaced)).cast("i").tolist()
-        b = self._pieces.encode(text)
-        if b"".join(map(self._bytes.__getitem__, b)) != spaced.encode():
-            return None
-        ends_a = list(accumulate(map(self._tokens.sizes.__getitem__, a)))
-        ends_b = list(accumulate(len(self._bytes[i]) for i in b))
-        texts, links = [], Counter()
-        for one, other in align(a, b, ends_a, ends_b):
-            texts.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
-            others = Counter(other).items()
-            for x, n in Counter(one).items():
-                for y, m in others:
-                    links[x << _LOW_BITS | y] += n * m
-        return Piece(len(a), len(b), len(texts), ";".join(texts), tuple(links.items()))
-
-    def __missing__(self, text: str) -> Piece | None:
-        found = self._aligned(text)
-        if len(text) <= _KEPT_CHARS:
-            if len(self) >= _KEPT_PIECES:
-                self.clear()
-            self[text] = found
-        return found
-
-    def align_text(self, text: str | None) -> tuple:
-        """A row of ``ALIGNED`` for a whole text."""
-        if not text:
-            return _UNALIGNED
-        cut = _CUT.split(text)
-        known = {x: self[x] for x in set(cut)}
-        if None in known.values():
+        self._lengths = list(map(len, self._bytes))
+        self._known: dict[str, Piece | None] = {}
+
+    def _learn(self, new: list[str]) -> None:
+        """Align new stretches, laid end to end; one that the second side's tokens don't spell becomes None."""
+        all_a, all_b, names, ends, end = [], [], [], [], 0
+        for text, b in zip(new, self._pieces.encode(new, num_threads=1), strict=True):
+            spaced = f" {text}".encode()
+            if b"".join(map(self._bytes.__getitem__, b)) != spaced:
+                self._known[text] = None
+                continue
+            all_a.append(self._encoder.encode(f" {text}"))
+            all_b += b
+            end += len(spaced)
+            names.append(text)
+            ends.append(end)
+        a = memoryview(b"".join(all_a)).cast("i").tolist()
+        b = all_b
+        places = common_ends(accumulate(map(self._sizes.__getitem__, a)), accumulate(map(self._lengths.__getitem__, b)))
+        from_a = from_b = 0
+        for text, last in zip(names, ends, strict=True):
+            first_a, first_b, groups, pairs, more = from_a, from_b, [], [], {}
+            for end, to_a, to_b in places:
+                if to_a - from_a == 1 == to_b - from_b:
+                    groups.append(f"{a[from_a]}|{b[from_b]}")
+                    pairs.append(a[from_a] << _LOW_BITS | b[from_b])
+                else:
+                    one, other = a[from_a:to_a], b[from_b:to_b]
+                    groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
+                    if len(one) * len(other) <= _LISTED_LINKS:
+                        pairs += [x << _LOW_BITS | y for x in one for y in other]
+                    else:
+                        _count_links(one, other, more)
+                from_a, from_b = to_a, to_b
+                if end == last:
+                    break
+            self._known[text] = Piece(from_a - first_a, from_b - first_b, len(groups), ";".join(groups), pairs, more)
+
+    def align_texts(self, texts: list[str | None]) -> list[tuple]:
+        """A row of ``ALIGNED`` for each text."""
+        cut = [_CUT.split(x) if x else [] for x in texts]
+        if len(self._known) > _KEPT_PIECES:
+            self._known.clear()
+        new = list(set().union(*cut).difference(self._known))
+        if new:
+            self._learn(new)
+        rows = [self._row(list(map(self._known.__getitem__, x))) for x in cut]
+        for x in new:
+            if len(x) > _KEPT_CHARS:
+                del self._known[x]
+        return rows
+
+    @staticmethod
+    def _row(pieces: list[Piece | None]) -> tuple:
+        if not pieces or None in pieces:
             return _UNALIGNED
-        links: dict[int, int] = {}
-        for x, times in Counter(cut).items():
-            for pair, n in known[x].links:
-                links[pair] = links.get(pair, 0) + n * times
-        pieces = list(map(known.__getitem__, cut))
-        return (sum(p.n_a for p in pieces), sum(p.n_b for p in pieces), sum(p.n_groups for p in pieces),
-                sum(links.values()), ";".join(p.groups for p in pieces), list(links), list(links.values()))
+        n_a, n_b, n_groups, groups, pairs, more = zip(*pieces, strict=True)
+        links = Counter(chain.from_iterable(pairs))
+        for x in filter(None, more):
+            links.update(x)
+        return sum(n_a), sum(n_b), sum(n_groups), sum(links.values()), ";".join(groups), list(links), list(links.values())
+
+
+def _count_links(one: list[int], other: list[int], links: dict[int, int]) -> None:
+    """Add the links of a large group, without listing each."""
+    others = Counter(other).items()
+    for x, n in Counter(one).items():
+        for y, m in others:
+            links[x << _LOW_BITS | y] = links.get(x << _LOW_BITS | y, 0) + n * m
 
 
 @lru_cache(maxsize=1)
@@ -139,7 +167,7 @@ def align_documents(docs: DataFrame, byte_pair_file: str, piece_file: str, text:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = aligner(SparkFiles.get(a), SparkFiles.get(b))
         for batch in slices(batches, "_text", 1 << 20):
-            yield with_columns(batch.select(keep), ALIGNED, [tokens.align_text(x.as_py()) for x in batch.column("_text")])
+            yield with_columns(batch.select(keep), ALIGNED, tokens.align_texts(batch.column("_text").to_pylist()))
 
     return picked.mapInArrow(rows, StructType(picked.schema.fields[:-1] + ALIGNED.fields))
 
