@@ -34,6 +34,8 @@ def corpus():
     shared = prose(1000, 120)
     texts += [shared + " " + prose(2000 + i, draw.choice([10, 20, 30, 40, 120])) for i in range(80)]  # a common passage
     texts += [edited(prose(5000, 300), i, 3) for i in range(80)]  # a large group of near copies
+    texts += [edited(prose(5001, 700), i, 18) for i in range(60)]  # alike, but mostly less than a link takes
+    texts += [edited(prose(5002, 2000), i, 40 + i) for i in range(25)]  # long ones around the limit
     return texts
 
 

@@ -18,8 +18,8 @@ Documents with the same set form a class. The classes that share a signature are
 with two of them, then, if they aren't all connected, with random ones of the largest part, and
 only what is still apart then is compared in full. So large groups of near copies take few
 comparisons for each member, and no link that could join two components is left out. In that last
-comparison, sets that share many signatures meet on one of them, and parities rule out most pairs
-as they meet: where a bit differs, the sets differ in a shingle. Any pair is then judged by its
+comparison, sets that share many signatures meet on one of them, and parities, more of them for
+larger sets, rule out most pairs as they meet: where a bit differs, the sets differ in a shingle. Any pair is then judged by its
 outlines, the numbers of shingles by a few bits of their hashes: what those have in common bounds
 what the sets have. The pairs that remain are compared on their whole sets.
 """
@@ -42,7 +42,8 @@ from velotrace.llm.storage import stored
 
 _U = np.uint64
 _TINY = 7  # the largest set for which a partner may differ in one shingle only
-SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, parity array<long>, common long, n_docs long")
+_CARRIED = 16  # signatures that a class carries to meet others once
+SCANNED = schema_of("doc_id long, key long, n_shingles long, class long, outline binary, parity array<long>, fine array<long>, common long, n_docs long")
 SIGNATURES = schema_of("signature long, class long, pairs boolean")
 SETS = schema_of("class long, shingles array<long>")
 
@@ -59,12 +60,24 @@ def outline_of(shingles: np.ndarray) -> bytes:
     return np.bincount((shingles & _U(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
 
 
-def parity_of(shingles: np.ndarray) -> np.ndarray:
-    """For each value of nine bits, whether an odd number of shingles has it, as eight 64-bit words."""
-    odd = np.bincount((shingles >> _U(40) & _U(511)).astype(np.int64), minlength=512) & 1
+def parity_of(shingles: np.ndarray, values: int = 512) -> np.ndarray:
+    """For each value of some bits of a hash, whether an odd number of shingles has it, in 64-bit words."""
+    odd = np.bincount((shingles >> _U(30) & _U(values - 1)).astype(np.int64), minlength=values) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def fine_parity_of(shingles: np.ndarray) -> np.ndarray | None:
+    """For sets beyond 512 shingles, parities of as many values as there are shingles, or up to twice as many."""
+    return parity_of(shingles, 1 << (len(shingles) - 1).bit_length()) if len(shingles) > 512 else None
+
+
+def _differing(x: str, y: str) -> str:
+    """SQL for the number of differing bits of two fine parities; the longer one is folded to the length of the other."""
+    n = f"least(size({x}), size({y}))"
+    word = lambda p: f"{p}[i] ^ if(size({p}) > {n}, {p}[i + {n}], 0L)"
+    return f"aggregate(sequence(0, {n} - 1), 0, (sum, i) -> sum + bit_count({word(x)} ^ {word(y)}))"
+
+
 def may_link(a: bytes, b: bytes) -> bool:
     """Whether two sets with these outlines can have a similarity of 4/5 or more."""
     x, y = sorted((np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")), key=len)
@@ -130,12 +143,12 @@ def _scan(docs: DataFrame) -> DataFrame:
             values, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
             several = n >= 4
-            return table_of(SCANNED, [(None,) * 6 + x for x in zip(values[several].view(np.int64).tolist(), n[several].tolist(), strict=True)])
+            return table_of(SCANNED, [(None,) * 7 + x for x in zip(values[several].view(np.int64).tolist(), n[several].tolist(), strict=True)])
 
         for batch in slices(batches, "_text"):
             sets = list(distinct_shingles(batch.column("_text")))
             yield table_of(SCANNED, [
-                (doc_id, key, len(s), class_of(s) if len(s) else None, outline_of(s) if len(s) else None, parity_of(s) if len(s) else None, None, None) for doc_id, key, s in
+                (doc_id, key, len(s), *((class_of(s), outline_of(s), parity_of(s), fine_parity_of(s)) if len(s) else (None,) * 4), None, None) for doc_id, key, s in
                 zip(batch.column("doc_id").to_pylist(), batch.column("_key").to_pylist(), sets, strict=True)])
             held += sets
             if sum(map(len, held)) > 2_000_000:
@@ -177,20 +190,23 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` of classes from different components that may link, by shared signature.
 
-    A class is at home on the largest signature on which it may link with any other. Classes with
-    the same home meet there only, so near copies don't come up again for each signature they share.
+    Each class carries its smallest signatures (``first``), and the smallest on which it may link with any
+    other (``free``). Where these show one on which two classes meet, they don't meet on larger ones again.
     """
-    homes = members.where("pairs").groupBy("class").agg(F.max(F.struct("n", "signature"))["signature"].alias("home"))
-    known = members.join(classes.select("class", "n_shingles", "parity"), "class").join(homes, "class", "left").select(
-        "signature", "class", "component", "main", "pairs", "home", "n_shingles", "parity")
+    smallest = lambda x, name: F.slice(F.array_sort(F.collect_set(x)), 1, _CARRIED).alias(name)
+    first = members.groupBy("class").agg(smallest("signature", "first"), smallest(F.when(F.col("pairs"), F.col("signature")), "free"))
+    known = members.join(classes.select("class", "n_shingles", "parity", "fine"), "class").join(first, "class").select(
+        "signature", "class", "component", "main", "pairs", "first", "free", "n_shingles", "parity", "fine")
     known = stored(known, "apart-members")
     x, y = known.where("component <> main").alias("x"), known.alias("y")
     differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(8))
     return x.join(y, F.expr(f"""
         x.signature = y.signature and x.component <> y.component and (y.component = y.main or x.class < y.class)
-        and (x.pairs or y.pairs) and coalesce(x.home <> y.home or x.home = x.signature, true)
-        and 5 * least(x.n_shingles, y.n_shingles) >= 4 * greatest(x.n_shingles, y.n_shingles)
-        and 9 * ({differ}) <= x.n_shingles + y.n_shingles""")).select(
+        and (x.pairs or y.pairs) and 5 * least(x.n_shingles, y.n_shingles) >= 4 * greatest(x.n_shingles, y.n_shingles)
+        and 9 * ({differ}) <= x.n_shingles + y.n_shingles
+        and coalesce(array_min(array_intersect(x.free, y.first)) >= x.signature, true)
+        and coalesce(array_min(array_intersect(x.first, y.free)) >= x.signature, true)
+        and (x.fine is null or y.fine is null or 9 * {_differing("x.fine", "y.fine")} <= x.n_shingles + y.n_shingles)""")).select(
             F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
 
 
@@ -214,7 +230,8 @@ def link_documents(docs: DataFrame, text: str = "text", often: int = 50) -> Data
     common = bitmap_of(scanned.where("common is not null").groupBy("common").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= often), "common")
     classes = stored(rows.where("class is not null").groupBy("class")
                      .agg(F.min("doc_id").alias("smallest"), F.min("key").alias("key"), F.count("*").alias("n_copies"),
-                          F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline"), F.min("parity").alias("parity")), "classes")
+                          F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline"), F.min("parity").alias("parity"),
+                          F.min("fine").alias("fine")), "classes")
 
     def signed(batches: Iterator[pa.RecordBatch], known: Bitmap | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
