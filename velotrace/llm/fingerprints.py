@@ -107,13 +107,14 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     a repeated one would lend, the smallest is taken. A null text counts as empty.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("n_chars", F.length("text").cast("long"))
-    placed = texts.join(_following(texts), "doc_id")
-    lent = placed.select(F.col("_before").alias("doc_id"), F.col("doc_id").alias("_next"), F.substring(
+    following = _following(texts.select("doc_id", F.length("text").cast("long").alias("n_chars")))
+    # Both joins take the same two columns of the texts by doc_id, so that they are shuffled once.
+    lent = texts.join(following, "doc_id").select(F.col("_before").alias("doc_id"), F.col("doc_id").alias("_next"), F.substring(
         "text", F.lit(1), F.floor(F.col("_before_chars") / 4).cast("int")).alias("_lent"))
     lent = lent.groupBy("doc_id").agg(F.min("_next").alias("_next"), F.min("_lent").alias("_lent"))
+    edited = texts.join(lent, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int"))
-    edited = placed.select("doc_id", "text", "n_chars").join(lent, "doc_id").withColumn("edited", F.concat(kept, "_lent"))
+    edited = edited.withColumn("edited", F.concat(kept, "_lent"))
     prints = stored(edited.select("doc_id", "_next", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                                   fingerprint(F.col("text")).alias("fingerprint"),
                                   fingerprint(F.col("edited")).alias("edited_fingerprint")), "fingerprints")
