@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ _CUT = re.compile(r" (?=\S)")
 _RUN = re.compile(r" (?=\s|\Z)")
 #: Latin letters and then marks: the split patterns part the two, and nothing else.
 _WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?)%*#$&]*)")
-_CACHED_CHARS, _CACHED_PIECES = 64, 500_000
+_CACHED_CHARS, _CACHED_PIECES, _LASTING_PIECES = 64, 300_000, 50_000
 _BATCH_CHARS = 1 << 20
 
 
@@ -74,6 +75,13 @@ class Encoder:
             self._known[piece] = ids + marks[after]
         self._known.update(zip(rest, self._ids([f" {x}" for x in rest]), strict=True))
 
+    def shrink(self, above: int = _LASTING_PIECES) -> None:
+        """Of each table with more than ``above`` pieces, keep the first ones only: frequent pieces are met early."""
+        for name in ("_known", "_words", "_marks"):
+            kept = getattr(self, name)
+            if len(kept) > above:
+                setattr(self, name, dict(islice(kept.items(), _LASTING_PIECES)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; special strings inside a text are read as the tokenizer reads them."""
         cut: list[list[str]] = []
@@ -82,10 +90,7 @@ class Encoder:
                 cut.append([text])
             else:
                 cut.append(_CUT.split(text) if _RUN.search(text) else text.split(" "))
-        for kept in (self._known, self._words, self._marks):
-            if len(kept) > _CACHED_PIECES:
-                kept.clear()
-        self._marks[""] = b""
+        self.shrink(_CACHED_PIECES)
         heads = self._ids([x[0] for x in cut])
         pieces = set().union(*(x[1:] for x in cut))
         self._learn(pieces.difference(self._known))

@@ -148,6 +148,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                         rows.append((key, number, at // 4, length, piece, crc32(piece), part, seen[length]))
                         seen[length] += 1
                 yield table_of(schema, rows)
+        encoder.shrink()
 
     return picked.mapInArrow(cut, schema)
 

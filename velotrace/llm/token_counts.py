@@ -34,5 +34,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, text:
                 tokens = [len(ids) // 4 for ids in encoder.encode(texts)]
                 rows += [(len(t.encode()), n, n > limit) for t, n in zip(texts, tokens, strict=True)]
             yield with_columns(batch.select(keep), COUNTED, rows)
+        encoder.shrink()
 
     return picked.mapInArrow(count, StructType(picked.schema.fields[:-1] + COUNTED.fields))
