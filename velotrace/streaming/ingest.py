@@ -18,6 +18,9 @@ from velotrace.schemas import OBSERVATION
 from velotrace.sources import feeds
 from velotrace.tables import stored_rows
 
+#: Feed text taken at once unless a number of files is asked for: most runs need one batch, a long backlog several.
+BATCH_BYTES = 512 << 20
+
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of feed files landing under ``landing_dir/<provider>/<kind>/`` (oldest first)."""
@@ -27,6 +30,8 @@ def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     raw = reader.load(landing_dir).select(
         F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("mtime"))
@@ -39,7 +44,7 @@ def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         rows = feeds.normalize_fields(feeds.snapshot_flatten(parsed)).select(
             *feeds.OBSERVATION_COLUMNS, "file_name")
-        (rows.withColumn("date", epoch_date("epoch_s")).withColumn("batch_id", F.lit(batch_id))
+        (rows.withColumn("date", epoch_date("epoch_s")).hint("rebalance", "provider", "date").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("provider", "date", "batch_id").parquet(f"{out_dir}/observations"))
         (feeds.rejected_snapshots(parsed).withColumn("batch_id", F.lit(batch_id))
