@@ -6,6 +6,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from velotrace import jobs
+from velotrace.plans.trips import TripJob
+from velotrace.sources import zones
+from velotrace.tables import load
 
 HEAVY = ("clean_trips", "vehicles_by_neighborhood", "trip_ids", "neighborhood_od", "ingest_snapshots",
          "route_lines", "fleet_availability")
@@ -44,3 +47,11 @@ def test_trip_window_shares_one_sort(spark, data_root):
     assert len(windows) == 2 and len(exchanges) == 2
     between = lines[windows[-1] + 1:exchanges[0]]
     assert sum(ln.startswith("Sort") for ln in between) == 1
+
+
+def test_router_answers_are_parsed_once(spark, data_root):
+    responses = load(spark, f"{data_root}/sf0.001", "route_responses")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    job = TripJob(load(spark, f"{data_root}/sf0.001", "observations"),
+                  zones.polygon_scan(load(spark, f"{data_root}/sf0.001", "zone_features")), responses)
+    assert "from_xml(" not in plan(job.route_lines) and "parsejson" not in plan(job.routed)
