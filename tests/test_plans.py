@@ -7,7 +7,7 @@ import pytest
 
 from velotrace import jobs
 from velotrace.plans.trips import TripJob
-from velotrace.sources import zones
+from velotrace.sources import routes, zones
 from velotrace.tables import load
 
 HEAVY = ("clean_trips", "vehicles_by_neighborhood", "trip_ids", "neighborhood_od", "ingest_snapshots",
@@ -52,6 +52,8 @@ def test_trip_window_shares_one_sort(spark, data_root):
 def test_router_answers_are_parsed_once(spark, data_root):
     responses = load(spark, f"{data_root}/sf0.001", "route_responses")
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan(routes.route_tracks(responses)).count("from_xml(") == 1
+    assert plan(routes.route_details(responses)).count("parsejson") == 1
     job = TripJob(load(spark, f"{data_root}/sf0.001", "observations"),
                   zones.polygon_scan(load(spark, f"{data_root}/sf0.001", "zone_features")), responses)
     assert "from_xml(" not in plan(job.route_lines) and "parsejson" not in plan(job.routed)
