@@ -23,6 +23,23 @@ def test_held_out_quality(spark):
     assert sum(held_out) / len(held_out) > 0.97
 
 
+def test_ranking_is_learnt_from_all_labels_and_all_pairs(spark):
+    """The features are made-up numbers."""
+    table = spark.range(30_000).selectExpr(
+        "id as doc_id", f"transform(sequence(1, {FEATURES}), i -> pmod(xxhash64(id, i), 1000) / 1000D) as features")
+    labelled = table.selectExpr("*", "int(features[0] + features[1] + features[2] > 0.9) as quality")
+    ranking = train_ranking(table, labelled.select("doc_id", "quality"))
+    rows = labelled.toPandas()
+    x, good = np.array(rows["features"].tolist()), rows["quality"].to_numpy() == 1
+    whole = fit_ranking(x, good)
+    assert np.allclose(ranking.weights, whole.weights) and np.isclose(ranking.threshold, whole.threshold)
+    few = fit_ranking(x[:600], good[:600])
+    better, worse = x[:600][good[:600]], x[:600][~good[:600]]
+    apart = (better[:, None] - worse).reshape(-1, FEATURES)
+    slope = apart.T @ (1 / (1 + np.exp(apart @ few.weights))) / len(apart)
+    assert np.abs(slope - 1e-3 * few.weights * x[:600].var(axis=0)).max() < 1e-4
+
+
 def test_odd_texts_have_finite_features(spark):
     rows = add_features(documents(spark, ODD_TEXTS)).collect()
     assert len(rows) == len(ODD_TEXTS) and all(len(r.features) == FEATURES and np.isfinite(r.features).all() for r in rows)

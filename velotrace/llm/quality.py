@@ -2,13 +2,13 @@
 
 A document's strength is linear in features of its text alone. The chance that the good
 document of a pair wins is the logistic function of the difference in strength, so the
-weights come from logistic loss on feature differences. The threshold is the quantile of
+weights come from logistic loss on the feature differences of all such pairs. The threshold is the quantile of
 the labelled documents' strengths that parts off as many as are labelled bad.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from velotrace.llm.arrow import schema_of, slices
 from velotrace.llm.hashing import text_buffer, word_hashes
+from velotrace.llm.storage import stored
 
 #: Bytes counted together, each set as a share of a text's bytes.
 _GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",;:", b"!?", b"#$%&*+=~^@", b"|<>{}[]\\/_", b"\n", b" \t")
@@ -75,38 +76,96 @@ class Ranking:
         return 1 / (1 + F.exp(self.threshold - strength))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = 60_000, penalty: float = 1e-3) -> Ranking:
-    """Learn from rows of features and whether each is good, by Newton's method on ``pairs`` random pairs.
+#: Documents of one kind whose strengths lie in the same 32nd share their mean when they are paired; so do those beyond the reach.
+_STEPS, _REACH = 32, 40
 
-    Without rows of both kinds there are no pairs: nothing can be learnt and all score 0.5.
+
+def _weights(moments: np.ndarray, grouped: Callable[[np.ndarray], np.ndarray], penalty: float = 1e-3) -> np.ndarray:
+    """Minimize the mean logistic loss over every pair of a good and a bad document.
+
+    ``moments`` holds, for bad and good documents, the sum of the outer products of (1, features) with themselves.
+    ``grouped`` takes weights and returns a row (good, number of documents, sums of features) for each group of
+    documents of one kind and about the same strength. The slope comes from these groups; the scatter within them
+    only shapes the steps, so its mean does.
     """
-    better, worse = features[good], features[~good]
-    if not len(better) or not len(worse):
-        return Ranking(np.zeros(FEATURES), 0.0)
-    spread = features.std(axis=0) + 1e-6
-    draw = np.random.default_rng(0)
-    x = (better[draw.integers(0, len(better), pairs)] - worse[draw.integers(0, len(worse), pairs)]) / spread
-    w = np.zeros(x.shape[1])
-    for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ lost / pairs - penalty * w
-        curve = (x * (lost * (1 - lost))[:, None]).T @ x / pairs + penalty * np.eye(len(w))
+    total = moments.sum(axis=0) / moments[:, 0, 0].sum()
+    centre = total[0, 1:]
+    spread = np.sqrt(np.maximum(np.diag(total)[1:] - centre**2, 0)) + 1e-6
+    w = np.zeros(len(spread))
+    for _ in range(30):
+        rows = grouped(w / spread)
+        kinds = []
+        for kind in (0, 1):
+            n, sums = rows[rows[:, 0] == kind, 1], rows[rows[:, 0] == kind, 2:]
+            mean = (sums / n[:, None] - centre) / spread
+            second = moments[kind, 1:, 1:] / n.sum() - np.outer(centre, sums.sum(axis=0) / n.sum())
+            second = (second - np.outer(sums.sum(axis=0) / n.sum() - centre, centre)) / np.outer(spread, spread)
+            share = n / n.sum()
+            kinds.append((share, mean, second - (mean * share[:, None]).T @ mean))
+        (bad, worse, scatter_bad), (good, better, scatter_good) = kinds
+        lost = 1 / (1 + np.exp(np.clip((better @ w)[:, None] - worse @ w, -30, 30)))
+        pairs = good[:, None] * bad
+        pull, bend = pairs * lost, pairs * lost * (1 - lost)
+        slope = pull.sum(axis=1) @ better - pull.sum(axis=0) @ worse - penalty * w
+        cross = better.T @ bend @ worse
+        curve = ((better * bend.sum(axis=1)[:, None]).T @ better + (worse * bend.sum(axis=0)[:, None]).T @ worse - cross - cross.T
+                 + bend.sum() * (scatter_bad + scatter_good) + penalty * np.eye(len(w)))
         step = np.linalg.solve(curve, slope)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    strength = np.sort(features @ (w / spread))
-    return Ranking(w / spread, float(strength[len(worse) - 1 : len(worse) + 1].mean()))
+    return w / spread
 
 
-def train_ranking(features: DataFrame, labels: DataFrame, sample: int = 20_000) -> Ranking:
-    """Fit on labelled rows of ``add_features``: at most about ``sample`` of them, chosen by a hash of the doc_id.
+def fit_ranking(features: np.ndarray, good: np.ndarray) -> Ranking:
+    """Learn from rows of features in memory and whether each is good; ``train_ranking`` does the same on tables.
+
+    Without rows of both kinds there are no pairs: nothing can be learnt and all score 0.5.
+    """
+    if good.all() or not good.any():
+        return Ranking(np.zeros(FEATURES), 0.0)
+    ones = np.column_stack([np.ones(len(good)), features])
+    moments = np.stack([ones[good == kind].T @ ones[good == kind] for kind in (False, True)])
+    middle = features.mean(axis=0)
+
+    def grouped(weights: np.ndarray) -> np.ndarray:
+        step = np.floor(np.clip((features - middle) @ weights, -_REACH, _REACH) * _STEPS)
+        keys, group = np.unique(np.column_stack([good, step]), axis=0, return_inverse=True)
+        sums = np.zeros((len(keys), ones.shape[1]))
+        np.add.at(sums, group.ravel(), ones)
+        return np.column_stack([keys[:, 0], sums])
+
+    weights = _weights(moments, grouped)
+    return Ranking(weights, float(np.sort(features @ weights)[(~good).sum() - 1 :][:2].mean()))
+
+
+def train_ranking(features: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on all labelled rows of ``add_features``; only sums over them reach the driver.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); rows with a null in either are skipped.
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, sample / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = features.select("doc_id", "features").join(chosen, "doc_id").select("features", "quality").toPandas()
-    x = np.array(rows["features"].tolist(), float).reshape(-1, FEATURES)
-    return fit_ranking(x, rows["quality"].to_numpy() == 1)
+    rows = stored(features.join(labels, "doc_id").select((F.col("quality") == 1).cast("int").alias("good"), "features"), "labelled")
+    x = [F.lit(1.0), *[F.col("features")[i] for i in range(FEATURES)]]
+    upper = np.triu_indices(len(x))
+    sums = rows.groupBy("good").agg(*[F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i, j in zip(*upper, strict=True)]).collect()
+    if len(sums) < 2:
+        return Ranking(np.zeros(FEATURES), 0.0)
+    moments = np.zeros((2, len(x), len(x)))
+    for kind, *values in sums:
+        moments[kind][upper] = values
+        moments[kind].T[upper] = values
+    n, n_bad = moments[:, 0, 0].sum(), moments[0, 0, 0]
+    middle = moments[:, 0, 1:].sum(axis=0) / n
+
+    def strength(weights: np.ndarray) -> F.Column:
+        return sum((column * float(weight) for column, weight in zip(x[1:], weights, strict=True)), F.lit(0.0))
+
+    def grouped(weights: np.ndarray) -> np.ndarray:
+        near = F.greatest(F.lit(-_REACH), F.least(F.lit(_REACH), strength(weights) - float(middle @ weights)))
+        found = rows.groupBy("good", F.floor(near * _STEPS).alias("step")).agg(*[F.sum(c).alias(f"s{i}") for i, c in enumerate(x)])
+        return np.array(found.drop("step").collect(), float)
+
+    weights = _weights(moments, grouped)
+    ends = F.percentile_approx(strength(weights), [float((n_bad - 0.5) / n), float((n_bad + 0.5) / n)], 1_000_000)
+    return Ranking(weights, float(np.mean(rows.select(ends).first()[0])))
