@@ -100,6 +100,8 @@ def test_benchmark_text_is_found_with_changed_words(spark):
     assert decontaminate(documents(spark, ODD_TEXTS), bench).count() == len(ODD_TEXTS)
     assert find_overlaps(documents(spark, []), bench).count() == 0
     assert find_overlaps(docs, bench.limit(0)).count() == 0
+    plan = find_overlaps(docs, bench)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan  # one Python worker a task, for the comparison
 
 
 def test_chance_hits_displace_no_overlap(spark, monkeypatch):

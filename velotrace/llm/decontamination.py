@@ -119,7 +119,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
 
     def surroundings(texts: DataFrame, key: str, place: str, own: int, name: str) -> DataFrame:
         places = hits.groupBy(F.col(key).alias("_key")).agg(F.collect_set(place).alias("_places"))
-        return words_around(texts.join(places, "_key"), own).toDF(key, place, name)
+        # Stored, so that no task has a Python worker for this and another one for the comparison.
+        return stored(words_around(texts.join(places, "_key"), own).toDF(key, place, name), f"words-around{name}")
 
     agreeing = F.pandas_udf(lambda a, b: pd.Series(_agreeing(a, b)), "long")
     return (hits.join(surroundings(source, "_key", "place", 2, "_doc"), ["_key", "place"])
